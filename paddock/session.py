@@ -56,3 +56,11 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
         base = base[len("file:"):]
     path = os.path.join(base, *parts) if parts else base
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)

@@ -8,12 +8,11 @@ the de-duplication after it reuses that partitioning.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import strip_ws
+from paddock.session import path_exists
 from paddock.sources.tables import Tables
 
 CLASSIFIED_TYPES = ["Q", "S", "R"]
@@ -77,7 +76,7 @@ def upsert_results(spark: SparkSession, incoming: DataFrame, target: str) -> Non
     season/round partitions are rewritten, so a rerun or a restart after a
     failed write converges to the same table.
     """
-    if not os.path.exists(target):
+    if not path_exists(spark, target):
         (incoming.write.mode("overwrite").partitionBy("season", "round").parquet(target))
         return
     existing = spark.read.parquet(target)
