@@ -217,7 +217,7 @@ WITH q AS (
   SELECT q.meeting_key, q.query, m.round,
          contains(lower(m.event_name), q.query) AS lit,
          1 - levenshtein({_as_chars("q.query")},
-                         {_as_chars("lower(regexp_replace(m.event_name, '^\s+|\s+$', '', 'g'))")})
+                         {_as_chars(r"lower(regexp_replace(m.event_name, '^\s+|\s+$', '', 'g'))")})
              / greatest(length(q.query), length(regexp_replace(m.event_name, '^\s+|\s+$', '', 'g')))::DOUBLE AS sim
   FROM q JOIN meetings m ON q.series = m.series AND q.season = m.season
 ), b AS (
