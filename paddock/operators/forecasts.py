@@ -457,3 +457,11 @@ FROM pr JOIN sessions s USING (session_key) JOIN meetings m USING (meeting_key)
 LEFT JOIN mt ON mt.session_key = pr.session_key
 WHERE pr.session_key IN (SELECT session_key FROM fc)
 """
+
+
+def late_forecast_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Side table of forecast submissions made after their race started."""
+    t = Tables(spark, tables_dir)
+    return late_forecasts(t.forecasts, t.sessions).select(
+        "forecast_id", "model_name", "model_version", "session_key", "driver_number",
+        "predicted_score", "made_at", "start_time")

@@ -201,3 +201,9 @@ rows AS (
 SELECT * EXCLUDE (has) FROM rows
 WHERE session_key NOT IN (SELECT session_key FROM rows WHERE has IS NULL)
 """
+
+
+def labelled_races_left_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Races left out of the labelled table because a car lacks a result."""
+    t = Tables(spark, tables_dir)
+    return races_left_out(t.laps, t.results, t.sessions, t.meetings, t.circuits)

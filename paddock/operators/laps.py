@@ -209,3 +209,10 @@ SELECT session_key, sum(copies)::BIGINT AS rows, (sum(copies) - count(*))::BIGIN
        count(DISTINCT regexp_replace(driver_number, '^\s+|\s+$', '', 'g')) AS drivers
 FROM d GROUP BY session_key
 """
+
+
+def lap_rows_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lap rows kept out of the clean table (unknown session or lap
+    number below 1), with the reason."""
+    t = Tables(spark, tables_dir)
+    return lap_quarantine(t.laps, t.sessions)

@@ -186,3 +186,9 @@ WHERE o.revision IS NULL OR n.revision IS NULL
    OR o.position IS DISTINCT FROM n.position OR o.points IS DISTINCT FROM n.points
    OR o.classified_position IS DISTINCT FROM n.classified_position
 """
+
+
+def results_rows_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result rows that cannot be landed (unknown or unclassified session)."""
+    t = Tables(spark, tables_dir)
+    return results_quarantine(t.results, t.sessions)
