@@ -22,7 +22,6 @@ CLEAN_LAP_COLUMNS = ["session_key", "driver_number", "driver_code", "lap_number"
                      "deleted", "late"]
 
 
-
 def late_after(end_time="end_time") -> "F.Column":
     """Landed more than 24 hours after the session ended (false without an end)."""
     return F.coalesce(F.col("recorded_at") > F.col(end_time) + F.expr("INTERVAL 24 HOURS"),

@@ -6,8 +6,10 @@ stopped and restarted at any point: file sinks commit through their metadata
 log, and the table-updating sinks are idempotent per micro-batch (a replayed
 batch rewrites the same folders with the same rows).
 
-The ``*_job`` functions run a stream to the end of the available input
-(``availableNow``) and return the resulting table as a batch DataFrame.
+The functions named after each job run its stream to the end of the
+available input (``availableNow``) and return the resulting table as a batch
+DataFrame; the ``start_*`` functions return the configured stream writer for
+a long-running deployment.
 """
 
 from __future__ import annotations
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paddock.operators.live import CAPTURE_COLUMNS, FEED_COLUMNS, captured_rows, gate
-from paddock.session import path_exists, work_dir
-from paddock.sources.tables import SCHEMAS, read_table, table_path
+from paddock.session import is_dir, path_exists, work_dir
 from paddock.functions.columns import status_clean, strip_ws
+from paddock.sources.tables import SCHEMAS, read_table, table_path
 
 DEDUPE_DELAY = "24 hours"
 REORDER_DELAY = "30 minutes"
@@ -41,7 +43,7 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(tables_dir, name)
-    if os.path.isdir(path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
