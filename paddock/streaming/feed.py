@@ -91,7 +91,9 @@ def capture_stream(feed_stream: DataFrame, status: DataFrame,
 def start_capture(spark: SparkSession, tables_dir: str, out: str, checkpoint: str,
                   max_files: int | None = None):
     status = read_table(spark, tables_dir, "session_status")
-    rows = capture_stream(read_stream(spark, tables_dir, "live_timing", max_files), status)
+    # One task per folder label, so each label gets one file per micro-batch.
+    rows = capture_stream(read_stream(spark, tables_dir, "live_timing", max_files),
+                          status).repartition("file_label")
     return (rows.writeStream.format("parquet").outputMode("append").partitionBy("file_label")
             .option("path", out).option("checkpointLocation", checkpoint))
 
