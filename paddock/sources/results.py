@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import strip_ws
-from paddock.session import path_exists
+from paddock.session import path_exists, work_dir
 from paddock.sources.tables import Tables
 
 CLASSIFIED_TYPES = ["Q", "S", "R"]
@@ -87,7 +87,9 @@ def upsert_results(spark: SparkSession, incoming: DataFrame, target: str) -> Non
     merged = (merged.withColumn("_newest", newest)
               .filter(F.col("revision") == F.col("_newest")).drop("_newest")
               .dropDuplicates(["session_key", "driver_id"]))
-    # Materialise before overwriting the partitions it was read from.
+    # Materialise (in the shared checkpoint folder) before overwriting the
+    # partitions it was read from.
+    work_dir(spark)
     merged = merged.checkpoint(eager=True)
     (merged.select(*RESULT_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

@@ -145,6 +145,7 @@ def merge_board(spark: SparkSession, batch: DataFrame, board: str) -> None:
         rows = _latest(old.unionByName(news.select(*old.columns)))
     else:
         rows = news
+    work_dir(spark)
     rows = rows.checkpoint(eager=True)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(board))

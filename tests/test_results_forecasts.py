@@ -27,7 +27,7 @@ def test_matches_reference_sql(spark, duck, sf_dir, job, sql):
 
 
 def test_report_hand_case(spark):
-    # Scores 1.5, 2.5, 3.5, 4.5 against finishes 1, 4, 2, 3.
+    # Made-up forecast: scores 1.5, 2.5, 3.5, 4.5 against finishes 1, 4, 2, 3.
     rows = [("m", 1, 7, d, s, p) for d, s, p in
             [("1", 1.5, 1), ("2", 2.5, 4), ("3", 3.5, 2), ("4", 4.5, 3)]]
     snap = spark.createDataFrame(

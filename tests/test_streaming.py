@@ -63,6 +63,7 @@ def test_switches_equal_batch_answer(spark, sf_dir):
 
 
 def test_switch_hand_case(spark):
+    # Made-up live polls whose meeting keys run 1, 1, 2, 1.
     status = spark.createDataFrame(
         [(i, f"2024-01-01 00:0{i}:00", "x", "R", 2024, m, 1, "Ongoing")
          for i, m in enumerate([1, 1, 2, 1], start=1)],
