@@ -1,9 +1,8 @@
 """Stored race forecasts: freezing, ranking, scoring against results.
 
-Forecast rows are partitioned by ``session_key`` once, right after the
-snapshot is taken; the ranking windows (per model, version and race) and the
-join to the race classification (per race and car) all reuse it. A race holds
-at most models x versions x cars rows, so the key cannot run hot.
+The snapshot window is keyed by model, version, race and car, so no single
+race or model concentrates in one task; the ranking windows after it work
+on one row per car and model version of a race.
 """
 
 from __future__ import annotations
@@ -24,8 +23,7 @@ REPORT_COLUMNS = MODEL_RACE + ["season", "round", "event_name", "n_drivers", "ma
 
 def _with_start(forecasts: DataFrame, sessions: DataFrame) -> DataFrame:
     return (forecasts.join(sessions.select("session_key", "start_time"), "session_key")
-            .withColumn("driver_number", strip_ws("driver_number"))
-            .repartition("session_key"))
+            .withColumn("driver_number", strip_ws("driver_number")))
 
 
 def forecast_snapshot_of(forecasts: DataFrame, sessions: DataFrame) -> DataFrame:

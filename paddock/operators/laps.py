@@ -2,9 +2,12 @@
 
 Raw lap rows arrive repeated, late, with padded car numbers and mixed-case
 tyre compounds. ``clean_laps`` turns them into one row per session, car and
-lap. The result is hash-partitioned by ``session_key``: a session holds at
-most a few thousand laps, so this key never runs hot, and every later window
-or aggregate keyed by session (and car) reuses that one shuffle.
+lap. Exact copies are collapsed first by a distinct (partial aggregation
+merges them map-side, so even a row copied millions of times never lands
+whole in one task). The latest-row window is keyed by session, car and lap,
+so even a session holding a large share of all laps is spread over many
+tasks; the per-car aggregates after it combine map-side before their
+shuffle.
 """
 
 from __future__ import annotations
@@ -42,9 +45,8 @@ def clean_laps(laps: DataFrame, sessions: DataFrame, keep_raw: bool = False) ->
     ``keep_raw``, ``lap_time_ms`` and ``pit_in_ms`` ride along for callers.
     """
     sess = sessions.select("session_key", "meeting_key", "session_type", "end_time")
-    rows = (_trimmed(laps).filter(F.col("lap_number") >= 1)
-            .join(sess, "session_key")
-            .repartition("session_key"))
+    rows = (_trimmed(laps.filter(F.col("lap_number") >= 1).distinct())
+            .join(sess, "session_key"))
     order = Window.partitionBy(*LAP_KEY).orderBy(
         F.col("recorded_at").desc(), F.col("lap_time_ms").desc_nulls_last(),
         F.col("driver_code").desc(), F.col("position").desc(), F.col("stint").desc(),
@@ -129,11 +131,11 @@ def race_lap_summary_circuit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lap_row_report(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per session: raw rows, exact repeats, late rows, rows without a time, cars.
 
-    Repeats are counted by grouping identical rows; both aggregations run on
-    the one ``session_key`` partitioning.
+    Repeats are counted by grouping identical rows (merged map-side, so a
+    heavily copied row stays cheap), then per session.
     """
     sess = sessions.select("session_key", "end_time")
-    rows = laps.join(sess, "session_key", "left").repartition("session_key")
+    rows = laps.join(sess, "session_key", "left")
     distinct = rows.groupBy(*laps.columns, "end_time").agg(F.count(F.lit(1)).alias("_copies"))
     late = late_after()
     return distinct.groupBy("session_key").agg(

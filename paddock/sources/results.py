@@ -1,14 +1,14 @@
 """Official classifications: the current revision of every session.
 
 Stewards can re-issue a whole classification; a later revision replaces every
-row of its session. The window that finds each session's newest revision is
-partitioned by ``session_key`` (a session has a few dozen rows at most), and
-the de-duplication after it reuses that partitioning.
+row of its session. Each session's newest revision is found by an aggregate
+(combined map-side) and joined back; exact repeats collapse map-side too, so
+neither a heavily repeated row nor a large session lands whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import strip_ws
@@ -25,9 +25,8 @@ RESULT_COLUMNS = ["session_key", "driver_id", "series", "season", "round", "sess
 def current_results(results: DataFrame) -> DataFrame:
     """Rows of each session's highest revision, exact repeats once, with
     trimmed car number and upper-cased code."""
-    newest = F.max("revision").over(Window.partitionBy("session_key"))
-    return (results.withColumn("_newest", newest)
-            .filter(F.col("revision") == F.col("_newest")).drop("_newest")
+    newest = results.groupBy("session_key").agg(F.max("revision").alias("revision"))
+    return (results.distinct().join(newest, ["session_key", "revision"], "left_semi")
             .dropDuplicates(["session_key", "driver_id", "revision"])
             .withColumn("driver_number", strip_ws("driver_number"))
             .withColumn("driver_code", F.upper(strip_ws("driver_code"))))
@@ -83,9 +82,8 @@ def upsert_results(spark: SparkSession, incoming: DataFrame, target: str) -> Non
     touched = incoming.select("season", "round").distinct()
     scope = existing.join(touched, ["season", "round"], "left_semi").select(*RESULT_COLUMNS)
     merged = scope.unionByName(incoming.select(*RESULT_COLUMNS))
-    newest = F.max("revision").over(Window.partitionBy("session_key"))
-    merged = (merged.withColumn("_newest", newest)
-              .filter(F.col("revision") == F.col("_newest")).drop("_newest")
+    newest = merged.groupBy("session_key").agg(F.max("revision").alias("revision"))
+    merged = (merged.join(newest, ["session_key", "revision"], "left_semi")
               .dropDuplicates(["session_key", "driver_id"]))
     # Materialise (in the shared checkpoint folder) before overwriting the
     # partitions it was read from.
@@ -120,11 +118,11 @@ def grid_to_finish_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revision_changes(results: DataFrame) -> DataFrame:
     """Drivers whose classification differs between a session's first and
     latest revision (or who appear in only one of them)."""
-    w = Window.partitionBy("session_key")
-    rows = (results.dropDuplicates(["session_key", "driver_id", "revision"])
-            .withColumn("_lo", F.min("revision").over(w))
-            .withColumn("_hi", F.max("revision").over(w))
-            .filter(F.col("_lo") < F.col("_hi")))
+    bounds = (results.groupBy("session_key")
+              .agg(F.min("revision").alias("_lo"), F.max("revision").alias("_hi"))
+              .filter(F.col("_lo") < F.col("_hi")))
+    rows = (results.distinct().dropDuplicates(["session_key", "driver_id", "revision"])
+            .join(bounds, "session_key"))
     old = rows.filter(F.col("revision") == F.col("_lo")).select(
         "session_key", "driver_id", F.col("revision").alias("old_revision"),
         F.col("position").alias("old_position"), F.col("points").alias("old_points"),

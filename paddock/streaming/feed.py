@@ -113,7 +113,9 @@ BOARD_BUCKETS = 32
 
 
 def _latest(rows: DataFrame) -> DataFrame:
-    """Latest row per session and car by (as_of, poll_id)."""
+    """Latest row per session and car by (as_of, poll_id); repeated rows
+    collapse map-side first."""
+    rows = rows.distinct()
     w = Window.partitionBy("session_key", "driver_number").orderBy(
         F.col("as_of").desc(), F.col("poll_id").desc(), F.col("position").desc_nulls_last(),
         F.col("lap_number").desc_nulls_last(), F.col("last_lap_time").desc_nulls_last(),
