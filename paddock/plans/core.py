@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import stable_hash
 from paddock.models import network, store
-from paddock.models.trees import JOB_TREES, fit_regressor, impute, tree_scores
+from paddock.models.trees import JOB_TREES, fit_regressor, fit_together, impute, tree_scores
 from paddock.operators.history import previous_races, previous_season, race_calendar
 from paddock.operators.labels import race_grid
 from paddock.operators.laps import clean_laps, summarize_core
@@ -73,9 +73,10 @@ def fit_core(spark: SparkSession, rows: DataFrame, trees: int = JOB_TREES) -> di
              data.agg(*[F.avg(c).alias(c) for c in CORE_FEATURES]).first().asDict().items()}
     scaler = fit_scaler(data, CORE_FEATURES)
     scaled = scale(data, scaler).persist()
-    tree_model = fit_regressor(scaled, CORE_FEATURES, "label", trees=trees)
-    params, history = network.fit_distributed(scaled, CORE_FEATURES, "label", "row_id",
-                                              epochs=CORE_EPOCHS, dropout=0.0, loss="mae")
+    tree_model, (params, history) = fit_together(
+        lambda: fit_regressor(scaled, CORE_FEATURES, "label", trees=trees),
+        lambda: network.fit_distributed(scaled, CORE_FEATURES, "label", "row_id",
+                                        epochs=CORE_EPOCHS, dropout=0.0, loss="mae"))
     payload = {"weights": params.tolist(), "scaler": scaler, "means": means,
                "features": CORE_FEATURES, "loss_per_epoch": history,
                "network_weight": NETWORK_WEIGHT}
