@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from paddock.models import network, store
 from paddock.models.boosting import Booster
-from paddock.plans import circuit, classify, core, hybrid, updates
+from paddock.plans import circuit, classify, core, updates
 from paddock.sources.tables import Tables
 
 
@@ -113,7 +113,6 @@ def test_gbt_regressor_beats_mean_and_reloads(spark, sf_dir):
     assert r.mae < base
     model = classify.load_regressor(spark)
     from paddock.models.trees import impute
-    from paddock.plans.circuit import LABELLED_FEATURES
     _, payload, _ = store.load(spark, store.default_root(spark), "position_regressor")
     rows = impute(circuit.labelled_table(Tables(spark, sf_dir)), payload["means"])
     again = model.transform(rows).select("session_key", "driver_number",
@@ -161,7 +160,8 @@ def test_warm_network_update_lowers_squared_error_and_repeats(spark, sf_dir):
 
 def test_update_log_runs_once(spark, sf_dir):
     t = Tables(spark, sf_dir)
-    import tempfile, os
+    import os
+    import tempfile
     log = os.path.join(tempfile.mkdtemp(prefix="log-"), "log")
     first = updates.update_after_races(spark, t, log).collect()
     assert first and {r.model_type for r in first} == {"xgb", "nn"}
