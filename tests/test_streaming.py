@@ -74,3 +74,25 @@ def test_switch_hand_case(spark):
     meetings = spark.createDataFrame([(1, "s"), (2, "s")], "meeting_key long, series string")
     rows = feed.switches_batch(status, meetings).collect()
     assert [r.poll_id for r in sorted(rows, key=lambda r: r.poll_id)] == [1, 3, 4]
+
+
+def test_switches_carry_state_across_batches_and_restart(spark, sf_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from paddock.sources.tables import read_table
+    base = tempfile.mkdtemp(prefix="switch-stream-")
+    tables = os.path.join(base, "tables")
+    status = read_table(spark, sf_dir, "session_status")
+    read_table(spark, sf_dir, "meetings").write.parquet(os.path.join(tables, "meetings.parquet"))
+    # The status table split into three time-ordered parts, landed one by one.
+    part = status.withColumn("_part", F.ntile(3).over(Window.orderBy("polled_at", "poll_id")))
+    landing = os.path.join(tables, "session_status.parquet")
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
+    for k in (1, 2):
+        part.filter(F.col("_part") == k).drop("_part").coalesce(1).write.mode("append").parquet(landing)
+    feed._run(feed.start_switches(spark, tables, out, ckpt, max_files=1), ckpt)
+    part.filter(F.col("_part") == 3).drop("_part").coalesce(1).write.mode("append").parquet(landing)
+    feed._run(feed.start_switches(spark, tables, out, ckpt, max_files=1), ckpt)
+    got = feed.read_switches(spark, out)
+    want = feed.switches_batch(status, read_table(spark, sf_dir, "meetings"))
+    assert _rows(got, feed.SWITCH_COLUMNS) == _rows(want, feed.SWITCH_COLUMNS)
