@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paddock.operators.live import CAPTURE_COLUMNS, FEED_COLUMNS, captured_rows, gate
-from paddock.session import is_dir, path_exists, work_dir
+from paddock.session import is_dir, path_exists, ship_package, work_dir
 from paddock.functions.columns import status_clean, strip_ws
 from paddock.sources.tables import SCHEMAS, read_table, table_path
 
@@ -39,6 +39,7 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
     table landed as one file is streamed from its parent folder, filtered to
     that file name.
     """
+    ship_package(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
