@@ -128,13 +128,15 @@ def driver_history_prior_seasons(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def weighted_history(summaries: DataFrame, races: DataFrame,
-                     weights: dict[int, float] = SEASON_WEIGHTS) -> DataFrame:
+                     weights: dict[int, float] = SEASON_WEIGHTS,
+                     normalize: bool = False) -> DataFrame:
     """Per race and car: weight x value summed over the same venue's races of
     the seasons ``weights`` names (offsets back from the race's season).
 
     Each summary row is sent forward to the (at most three) seasons it
     weighs into and equi-joined there, instead of joining seasons by range.
-    Weights are not rescaled when seasons are missing.
+    Weights are not rescaled when seasons are missing, unless ``normalize``
+    divides each sum by the weight of the car's terms that have a value.
     """
     offsets = F.array(*[F.struct(F.lit(k).alias("off"), F.lit(float(w)).alias("w"))
                         for k, w in sorted(weights.items())])
@@ -145,7 +147,13 @@ def weighted_history(summaries: DataFrame, races: DataFrame,
                .withColumn("season", F.col("_src_season") + F.col("_o.off")))
     targets = races.select("session_key", "series", "circuit_id", "season")
     joined = forward.join(targets, ["series", "circuit_id", "season"])
-    wsum = lambda c: F.coalesce(F.sum(F.col("_o.w") * F.col(c)), F.lit(0.0))
+    def wsum(c):
+        total = F.coalesce(F.sum(F.col("_o.w") * F.col(c)), F.lit(0.0))
+        if normalize:
+            seen = F.sum(F.when(F.col(c).isNotNull(), F.col("_o.w")))
+            total = F.coalesce(F.try_divide(total, seen), F.lit(0.0))
+        return total
+
     return joined.groupBy("session_key", "driver_number").agg(
         wsum("avg_lap_time").alias("hist_avg_lap_time"),
         wsum("mean_stint").alias("hist_stints"),
