@@ -2,23 +2,26 @@
 
 Raw lap rows arrive repeated, late, with padded car numbers and mixed-case
 tyre compounds. ``clean_laps`` turns them into one row per session, car and
-lap. Exact copies are collapsed first by a distinct (partial aggregation
-merges them map-side, so even a row copied millions of times never lands
-whole in one task). The latest-row window is keyed by session, car and lap,
-so even a session holding a large share of all laps is spread over many
-tasks; the per-car aggregates after it combine map-side before their
-shuffle.
+lap. The row kept per lap key is chosen by one aggregate (the maximum of a
+struct ordered by the choice rule), so copies and superseded rows are merged
+map-side by partial aggregation before the only shuffle; neither a row copied
+millions of times nor a session holding a large share of all laps lands whole
+in one task. The per-car aggregates after it also combine map-side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import ms_to_seconds, strip_ws
 from paddock.sources.tables import Tables
 
 LAP_KEY = ["session_key", "driver_number", "lap_number"]
+# Among rows of one lap key: latest recorded_at, then larger lap time, then the
+# remaining columns, each larger first (only to make the choice deterministic).
+_CHOICE_ORDER = ["recorded_at", "lap_time_ms", "driver_code", "position", "stint", "compound",
+                 "tyre_life", "pit_in_ms", "pit_out_ms", "deleted"]
 
 CLEAN_LAP_COLUMNS = ["session_key", "driver_number", "driver_code", "lap_number", "lap_time_s",
                      "position", "stint", "compound", "tyre_life", "pit_in", "pit_out",
@@ -45,14 +48,14 @@ def clean_laps(laps: DataFrame, sessions: DataFrame, keep_raw: bool = False) ->
     ``keep_raw``, ``lap_time_ms`` and ``pit_in_ms`` ride along for callers.
     """
     sess = sessions.select("session_key", "meeting_key", "session_type", "end_time")
-    rows = (_trimmed(laps.filter(F.col("lap_number") >= 1).distinct())
-            .join(sess, "session_key"))
-    order = Window.partitionBy(*LAP_KEY).orderBy(
-        F.col("recorded_at").desc(), F.col("lap_time_ms").desc_nulls_last(),
-        F.col("driver_code").desc(), F.col("position").desc(), F.col("stint").desc(),
-        F.col("compound").desc(), F.col("tyre_life").desc(), F.col("pit_in_ms").desc(),
-        F.col("pit_out_ms").desc(), F.col("deleted").desc())
-    chosen = rows.withColumn("_pick", F.row_number().over(order)).filter("_pick = 1")
+    # The largest struct per lap key is the row to keep: fields compare in
+    # order, and a missing value sorts below any present one.
+    pick = F.max(F.struct(*[F.col(c) for c in _CHOICE_ORDER])).alias("_row")
+    session_cols = ["meeting_key", "session_type", "end_time"]
+    chosen = (_trimmed(laps.filter(F.col("lap_number") >= 1))
+              .join(sess, "session_key")
+              .groupBy(*LAP_KEY, *session_cols).agg(pick)
+              .select(*LAP_KEY, *session_cols, "_row.*"))
     compound = F.upper(strip_ws("compound"))
     out = chosen.select(
         "session_key", "driver_number", "driver_code", "lap_number",
