@@ -463,3 +463,11 @@ def late_forecast_submissions(spark: SparkSession, tables_dir: str) -> DataFrame
     return late_forecasts(t.forecasts, t.sessions).select(
         "forecast_id", "model_name", "model_version", "session_key", "driver_number",
         "predicted_score", "made_at", "start_time")
+
+LATE_FORECAST_SUBMISSIONS_SQL = r"""
+SELECT f.forecast_id, f.model_name, f.model_version, f.session_key,
+       regexp_replace(f.driver_number, '^\s+|\s+$', '', 'g') AS driver_number,
+       f.predicted_score, f.made_at, s.start_time
+FROM forecasts f JOIN sessions s USING (session_key)
+WHERE f.made_at > s.start_time
+"""

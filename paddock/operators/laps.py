@@ -220,3 +220,11 @@ def lap_rows_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
     number below 1), with the reason."""
     t = Tables(spark, tables_dir)
     return lap_quarantine(t.laps, t.sessions)
+
+LAP_ROWS_QUARANTINED_SQL = r"""
+SELECT l.*, 'unknown_session' AS reason FROM laps l
+WHERE l.session_key NOT IN (SELECT session_key FROM sessions)
+UNION ALL
+SELECT l.*, 'bad_lap_number' AS reason FROM laps l
+WHERE l.session_key IN (SELECT session_key FROM sessions) AND NOT (l.lap_number >= 1)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import file_label, lap_text_ms, status_clean, strip_ws
-from paddock.operators.laps import clean_laps
+from paddock.operators.laps import CLEAN_LAPS_SQL, clean_laps
 from paddock.sources.tables import SCHEMAS, Tables
 
 FEED_COLUMNS = [f.name for f in SCHEMAS["live_timing"].fields]
@@ -256,3 +256,55 @@ SELECT session_key, driver_number, lap_number, arg_min(lap_ms, poll_id) AS lap_m
        min(received_at) AS first_seen
 FROM r WHERE lap_ms IS NOT NULL GROUP BY 1, 2, 3
 """
+
+LIVE_VS_TIMING_RECONCILIATION_SQL = f"""
+WITH f AS ({LIVE_LAPS_FROM_FEED_SQL}),
+o AS (SELECT session_key, driver_number, lap_number, lap_time_ms
+      FROM ({CLEAN_LAPS_SQL}) WHERE lap_time_ms IS NOT NULL),
+b AS (
+  SELECT coalesce(f.session_key, o.session_key) AS session_key, f.lap_ms, o.lap_time_ms
+  FROM f FULL JOIN o ON f.session_key = o.session_key AND f.driver_number = o.driver_number
+                    AND f.lap_number = o.lap_number
+)
+SELECT session_key,
+       count(*) FILTER (WHERE lap_ms IS NOT NULL AND lap_time_ms IS NOT NULL
+                        AND lap_ms = lap_time_ms) AS matched,
+       count(*) FILTER (WHERE lap_ms IS NOT NULL AND lap_time_ms IS NOT NULL
+                        AND lap_ms <> lap_time_ms) AS differing,
+       count(*) FILTER (WHERE lap_ms IS NOT NULL AND lap_time_ms IS NULL) AS feed_only,
+       count(*) FILTER (WHERE lap_ms IS NULL AND lap_time_ms IS NOT NULL) AS official_only,
+       max(abs(lap_ms - lap_time_ms)) FILTER (WHERE lap_ms <> lap_time_ms) AS max_abs_diff_ms
+FROM b GROUP BY 1
+"""
+
+LIVE_POSITION_BOARD_SQL = r"""
+WITH u AS (
+  SELECT DISTINCT l.session_key, regexp_replace(l.driver_number, '^\s+|\s+$', '', 'g') AS driver_number,
+         s.polled_at AS as_of, l.poll_id, l.position, l.lap_number, l.last_lap_time,
+         l.gap_to_leader, l.in_pit
+  FROM live_timing l JOIN session_status s USING (poll_id)
+  WHERE lower(regexp_replace(s.status, '^\s+|\s+$', '', 'g')) = 'ongoing'
+)
+SELECT session_key, driver_number, as_of, position, lap_number, last_lap_time, gap_to_leader,
+       in_pit
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY session_key, driver_number
+        ORDER BY as_of DESC, poll_id DESC, position DESC NULLS LAST, lap_number DESC NULLS LAST,
+                 last_lap_time DESC NULLS LAST, gap_to_leader DESC NULLS LAST,
+                 in_pit DESC NULLS LAST) AS rn FROM u)
+WHERE rn = 1
+"""
+
+NEW_SESSION_DETECTION_SQL = r"""
+WITH l AS (
+  SELECT m.series, s.poll_id, s.polled_at, s.meeting_key
+  FROM session_status s JOIN meetings m USING (meeting_key)
+  WHERE lower(regexp_replace(s.status, '^\s+|\s+$', '', 'g')) = 'ongoing'
+), p AS (
+  SELECT *, lag(meeting_key) OVER (PARTITION BY series ORDER BY polled_at, poll_id)
+              AS previous_meeting_key
+  FROM l
+)
+SELECT series, poll_id, polled_at, meeting_key, previous_meeting_key FROM p
+WHERE previous_meeting_key IS NULL OR previous_meeting_key <> meeting_key
+"""

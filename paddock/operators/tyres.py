@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.laps import clean_laps
+from paddock.operators.laps import CLEAN_LAPS_SQL, clean_laps
 from paddock.sources.tables import Tables
 
 MIN_LAPS = 3
@@ -58,3 +58,17 @@ def tyre_degradation_by_circuit(spark: SparkSession, tables_dir: str) -> DataFra
     """Typical tyre degradation per circuit and compound."""
     t = Tables(spark, tables_dir)
     return circuit_degradation(stint_degradation(t.laps, t.sessions), t.sessions, t.meetings)
+
+
+TYRE_DEGRADATION_BY_STINT_SQL = f"""
+WITH g AS (
+  SELECT * FROM ({CLEAN_LAPS_SQL})
+  WHERE session_type = 'R' AND lap_time_s IS NOT NULL AND tyre_life IS NOT NULL
+    AND stint IS NOT NULL AND compound IS NOT NULL AND NOT pit_in AND NOT pit_out
+    AND NOT coalesce(deleted, false)
+)
+SELECT session_key, driver_number, stint, compound, count(*) AS laps, avg(lap_time_s) AS mean_lap_s,
+       CASE WHEN count(*) >= 3 AND var_pop(tyre_life) > 0
+            THEN covar_pop(tyre_life, lap_time_s) / var_pop(tyre_life) END AS slope_s_per_lap
+FROM g GROUP BY 1, 2, 3, 4
+"""

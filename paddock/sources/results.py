@@ -192,3 +192,10 @@ def results_rows_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result rows that cannot be landed (unknown or unclassified session)."""
     t = Tables(spark, tables_dir)
     return results_quarantine(t.results, t.sessions)
+
+RESULTS_ROWS_QUARANTINED_SQL = r"""
+SELECT r.*, CASE WHEN s.session_type IS NULL THEN 'unknown_session'
+                 ELSE 'not_classified_session' END AS reason
+FROM results r LEFT JOIN sessions s USING (session_key)
+WHERE s.session_type IS NULL OR s.session_type NOT IN ('Q', 'S', 'R')
+"""

@@ -8,6 +8,7 @@ CASES = [
     (laps.race_lap_summary_core, laps.RACE_LAP_SUMMARY_CORE_SQL),
     (laps.race_lap_summary_circuit, laps.RACE_LAP_SUMMARY_CIRCUIT_SQL),
     (laps.late_lap_rows, laps.LATE_LAP_ROWS_SQL),
+    (laps.lap_rows_quarantined, laps.LAP_ROWS_QUARANTINED_SQL),
 ]
 
 

@@ -8,6 +8,7 @@ CASES = [
     (live.session_live_window, live.SESSION_LIVE_WINDOW_SQL),
     (live.feed_volume_by_circuit, live.FEED_VOLUME_BY_CIRCUIT_SQL),
     (live.live_laps_from_feed, live.LIVE_LAPS_FROM_FEED_SQL),
+    (live.live_vs_timing_reconciliation, live.LIVE_VS_TIMING_RECONCILIATION_SQL),
 ]
 
 
@@ -46,10 +47,24 @@ def test_distinct_cars_within_five_percent(spark, duck, sf_dir):
         assert abs(got[circuit].approx_cars - cars) <= 0.05 * cars
 
 
-def test_lap_time_quantiles_cover_all_race_laps(spark, sf_dir):
-    q = live.lap_time_quantiles_by_circuit(spark, sf_dir)
-    rows = q.collect()
-    assert rows and all(r.p10 <= r.p50 <= r.p90 for r in rows)
+def test_lap_time_quantile_ranks_within_one_percent(spark, duck, sf_dir):
+    from paddock.operators.laps import CLEAN_LAPS_SQL
+    got = {(r.circuit_id, r.compound): r for r in
+           live.lap_time_quantiles_by_circuit(spark, sf_dir).collect()}
+    exact = duck.sql(f"""
+        SELECT m.circuit_id, c.compound, list(c.lap_time_s) AS t
+        FROM ({CLEAN_LAPS_SQL}) c JOIN meetings m USING (meeting_key)
+        WHERE c.session_type = 'R' AND c.lap_time_s IS NOT NULL GROUP BY 1, 2""").fetchall()
+    assert len(got) == len(exact)
+    for circuit, compound, times in exact:
+        times = sorted(times)
+        n = len(times)
+        row = got[(circuit, compound)]
+        assert row.laps == n
+        for q, v in [(0.1, row.p10), (0.5, row.p50), (0.9, row.p90)]:
+            lo = sum(1 for x in times if x < v)
+            hi = sum(1 for x in times if x <= v)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
 
 
 def test_reconciliation_counts_every_key(spark, sf_dir):

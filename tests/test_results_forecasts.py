@@ -18,6 +18,8 @@ CASES = [
     (fc.forecast_blend, fc.FORECAST_BLEND_SQL),
     (fc.soft_update_targets, fc.SOFT_UPDATE_TARGETS_SQL),
     (fc.update_candidates, fc.UPDATE_CANDIDATES_SQL),
+    (fc.late_forecast_submissions, fc.LATE_FORECAST_SUBMISSIONS_SQL),
+    (rs.results_rows_quarantined, rs.RESULTS_ROWS_QUARANTINED_SQL),
 ]
 
 

@@ -32,6 +32,15 @@ def test_capture_survives_restart(spark, sf_dir):
     assert got.exceptAll(want).count() == 0
 
 
+def test_board_matches_sql(spark, duck, sf_dir):
+    assert_frames_match(feed.live_position_board(spark, sf_dir), duck, live.LIVE_POSITION_BOARD_SQL)
+
+
+def test_switches_match_sql(spark, duck, sf_dir):
+    assert_frames_match(feed.new_session_detection(spark, sf_dir), duck,
+                        live.NEW_SESSION_DETECTION_SQL)
+
+
 def test_board_equals_batch_latest(spark, sf_dir):
     board = feed.live_position_board(spark, sf_dir)
     t = Tables(spark, sf_dir)

@@ -42,3 +42,9 @@ def test_slope_hand_case(spark):
                                   spark.createDataFrame(sessions, SCHEMAS["sessions"])).first()
     assert out.compound == "SOFT" and out.laps == 4
     assert abs(out.slope_s_per_lap - 0.1) < 1e-9
+
+
+def test_stint_slopes_match_sql(spark, duck, sf_dir):
+    from tests.conftest import assert_frames_match
+    assert_frames_match(tyres.tyre_degradation_by_stint(spark, sf_dir), duck,
+                        tyres.TYRE_DEGRADATION_BY_STINT_SQL)
