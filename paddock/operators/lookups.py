@@ -38,12 +38,15 @@ def schedule_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events(t.meetings, t.sessions)
 
 
-def _name_hits(meetings: DataFrame, circuits: DataFrame) -> DataFrame:
+def _name_hits(meetings: DataFrame, circuits: DataFrame, regex: bool = False) -> DataFrame:
     """Meeting / circuit pairs where the circuit's short name occurs in the
-    event name, ignoring case."""
+    event name, ignoring case: as literal text, or with ``regex`` as a
+    regular expression."""
     venues = F.broadcast(circuits.select(F.col("circuit_id").alias("_cid"),
                                          F.lower("short_name").alias("_short")))
-    return meetings.join(venues, F.lower(F.col("event_name")).contains(F.col("_short")))
+    name = F.lower(F.col("event_name"))
+    hit = F.expr("lower(event_name) RLIKE _short") if regex else name.contains(F.col("_short"))
+    return meetings.join(venues, hit)
 
 
 def attribute_match(meetings: DataFrame, circuits: DataFrame) -> DataFrame:
@@ -86,10 +89,10 @@ def overtaking_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overtaking_scale(t.meetings, t.circuits)
 
 
-def round_lookup(meetings: DataFrame, circuits: DataFrame) -> DataFrame:
+def round_lookup(meetings: DataFrame, circuits: DataFrame, regex: bool = False) -> DataFrame:
     """For every circuit name and series season, the first round whose event
-    name contains it."""
-    hits = _name_hits(meetings.select("series", "season", "round", "event_name"), circuits)
+    name contains it (as literal text, or as a pattern with ``regex``)."""
+    hits = _name_hits(meetings.select("series", "season", "round", "event_name"), circuits, regex)
     names = F.broadcast(circuits.select(F.col("circuit_id").alias("_cid"), "short_name"))
     return (hits.join(names, "_cid")
             .groupBy("short_name", "series", "season")

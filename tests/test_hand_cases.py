@@ -76,3 +76,20 @@ def test_blend_and_soft_target(spark):
     sessions = spark.createDataFrame([(5, 9, "R", "Race", t0, t0)], SCHEMAS["sessions"])
     row = forecasts.soft_targets(stored, results, sessions, alpha=0.25).first()
     assert row.position == 4 and row.target == pytest.approx(7.0)
+
+
+def test_round_lookup_literal_and_pattern(spark):
+    from paddock.operators import lookups
+    # Made-up calendar and venues.
+    meetings = spark.createDataFrame(
+        [("s", 2025, 1, "Monaco Grand Prix"), ("s", 2025, 2, "Grand Prix of Monza"),
+         ("s", 2025, 3, "monaco grand prix")],
+        "series string, season int, round int, event_name string")
+    circuits = spark.createDataFrame([(1, "Monaco"), (2, "Mon.a")],
+                                     "circuit_id long, short_name string")
+    literal = {r.short_name: r for r in lookups.round_lookup(meetings, circuits).collect()}
+    assert literal["Monaco"].round == 1 and literal["Monaco"].answers == 2
+    assert "Mon.a" not in literal
+    pattern = {r.short_name: r for r in lookups.round_lookup(meetings, circuits, regex=True).collect()}
+    assert pattern["Mon.a"].round == 2 and pattern["Mon.a"].answers == 1
+    assert pattern["Monaco"].round == 1
