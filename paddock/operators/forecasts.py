@@ -1,8 +1,8 @@
 """Stored race forecasts: freezing, ranking, scoring against results.
 
-The snapshot window is keyed by model, version, race and car, so no single
-race or model concentrates in one task; the ranking windows after it work
-on one row per car and model version of a race.
+The snapshot is one aggregate per model, version, race and car (merged
+map-side), so no single race or model concentrates in one task; the ranking
+windows after it work on one row per car and model version of a race.
 """
 
 from __future__ import annotations
@@ -33,9 +33,10 @@ def forecast_snapshot_of(forecasts: DataFrame, sessions: DataFrame) -> DataFrame
     then the larger ``forecast_id``. NaN and infinite scores become null.
     """
     rows = _with_start(forecasts, sessions).filter(F.col("made_at") <= F.col("start_time"))
-    pick = Window.partitionBy(*MODEL_RACE, "driver_number").orderBy(
-        F.col("made_at").desc(), F.col("forecast_id").desc())
-    return (rows.withColumn("_pick", F.row_number().over(pick)).filter("_pick = 1")
+    # The largest (made_at, forecast_id) per car is the submission kept.
+    pick = F.max(F.struct("made_at", "forecast_id", "predicted_score")).alias("_row")
+    return (rows.groupBy(*MODEL_RACE, "driver_number").agg(pick)
+            .select(*MODEL_RACE, "driver_number", "_row.*")
             .withColumn("score", finite_or_null("predicted_score"))
             .select(*SNAPSHOT_COLUMNS))
 

@@ -113,15 +113,16 @@ BOARD_COLUMNS = ["session_key", "driver_number", "as_of", "position", "lap_numbe
 BOARD_BUCKETS = 32
 
 
+_BOARD_ORDER = ["as_of", "poll_id", "position", "lap_number", "last_lap_time", "gap_to_leader",
+                "in_pit"]
+
+
 def _latest(rows: DataFrame) -> DataFrame:
-    """Latest row per session and car by (as_of, poll_id); repeated rows
-    collapse map-side first."""
-    rows = rows.distinct()
-    w = Window.partitionBy("session_key", "driver_number").orderBy(
-        F.col("as_of").desc(), F.col("poll_id").desc(), F.col("position").desc_nulls_last(),
-        F.col("lap_number").desc_nulls_last(), F.col("last_lap_time").desc_nulls_last(),
-        F.col("gap_to_leader").desc_nulls_last(), F.col("in_pit").desc_nulls_last())
-    return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    """Latest row per session and car by (as_of, poll_id): the largest
+    struct per key, merged map-side, so repeated rows stay cheap."""
+    keys = ["session_key", "driver_number"] + (["bucket"] if "bucket" in rows.columns else [])
+    pick = F.max(F.struct(*[F.col(c) for c in _BOARD_ORDER])).alias("_row")
+    return rows.groupBy(*keys).agg(pick).select(*keys, "_row.*")
 
 
 def board_updates(feed: DataFrame, status: DataFrame) -> DataFrame:
