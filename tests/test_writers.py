@@ -40,3 +40,35 @@ def test_round_export_has_one_folder_per_round_with_laps(spark, sf_dir):
     rounds = feats.select("series", "season", "round").distinct().count()
     assert len(folders) == rounds
     assert spark.read.parquet(path).count() == feats.count()
+
+
+def test_forecast_write_replaces_only_its_races(spark, sf_dir):
+    from paddock.operators.history import race_calendar
+    from paddock.plans.hybrid import write_forecast
+    t = Tables(spark, sf_dir)
+    cal = race_calendar(t.sessions, t.meetings)
+    # Made-up scores for every race's qualifiers, then new scores for one race.
+    rows = export.round_feature_export(spark, sf_dir).select(
+        "session_key", "driver_number", F.lit(1.0).alias("predicted_score"))
+    path = os.path.join(tempfile.mkdtemp(prefix="forecast-"), "forecast")
+    write_forecast(rows, cal, path)
+    one = rows.select("session_key").first()[0]
+    write_forecast(rows.filter(F.col("session_key") == one).withColumn("predicted_score", F.lit(2.0)),
+                   cal, path)
+    back = spark.read.parquet(path)
+    assert back.count() == rows.count()
+    by_race = {r.session_key: r.s for r in
+               back.groupBy("session_key").agg(F.max("predicted_score").alias("s")).collect()}
+    assert by_race[one] == 2.0
+    assert all(v == 1.0 for k, v in by_race.items() if k != one)
+
+
+def test_clean_laps_written_by_session_type_and_season(spark, sf_dir):
+    from paddock.operators import laps
+    t = Tables(spark, sf_dir)
+    clean = laps.clean_laps(t.laps, t.sessions)
+    path = os.path.join(tempfile.mkdtemp(prefix="laps-"), "laps")
+    laps.write_clean_laps(clean, t.meetings, path)
+    types = {d.split("=", 1)[1] for d in os.listdir(path) if d.startswith("session_type=")}
+    assert types == {r[0] for r in clean.select("session_type").distinct().collect()}
+    assert spark.read.parquet(path).count() == clean.count()
