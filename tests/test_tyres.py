@@ -48,3 +48,25 @@ def test_stint_slopes_match_sql(spark, duck, sf_dir):
     from tests.conftest import assert_frames_match
     assert_frames_match(tyres.tyre_degradation_by_stint(spark, sf_dir), duck,
                         tyres.TYRE_DEGRADATION_BY_STINT_SQL)
+
+
+def test_circuit_median_rank_within_one_percent(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    stints = tyres.stint_degradation(t.laps, t.sessions).persist()
+    got = {(r.circuit_id, r.compound): r for r in
+           tyres.circuit_degradation(stints, t.sessions, t.meetings).collect()}
+    venue = t.sessions.select("session_key", "meeting_key").join(
+        t.meetings.select("meeting_key", "circuit_id"), "meeting_key")
+    exact = (stints.filter(F.col("slope_s_per_lap").isNotNull()).join(venue, "session_key")
+             .groupBy("circuit_id", "compound")
+             .agg(F.collect_list("slope_s_per_lap").alias("s")).collect())
+    assert len(exact) == len(got)
+    for r in exact:
+        slopes = sorted(r.s)
+        n = len(slopes)
+        row = got[(r.circuit_id, r.compound)]
+        assert row.stints == n
+        v = row.median_slope_s_per_lap
+        lo = sum(1 for x in slopes if x < v)
+        hi = sum(1 for x in slopes if x <= v)
+        assert lo - 0.01 * n - 1 <= 0.5 * n <= hi + 0.01 * n + 1
