@@ -87,11 +87,10 @@ def feed_volume(feed: DataFrame, status: DataFrame) -> DataFrame:
            .groupBy("circuit_short_name", "year").agg(
                F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
                F.countDistinct("poll_id").alias("polls")))
-    # One-row total, joined on a constant key.
-    total = feed.agg(F.count(F.lit(1)).alias("_all")).withColumn("_one", F.lit(1))
-    return (per.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-            .select("circuit_short_name", "year", "rows", "distinct_rows", "polls",
-                    (F.col("rows") / F.col("_all")).alias("share")))
+    # The total is a scalar subquery, computed once.
+    total = feed.agg(F.count(F.lit(1))).scalar()
+    return per.select("circuit_short_name", "year", "rows", "distinct_rows", "polls",
+                      (F.col("rows") / total).alias("share"))
 
 
 def feed_volume_by_circuit(spark: SparkSession, tables_dir: str) -> DataFrame:
