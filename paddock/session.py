@@ -44,7 +44,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
     On a cluster ``spark.checkpoint.dir`` must name a shared folder. A local
     session without it gets a fresh private folder, registered as its
-    checkpoint directory so later calls agree.
+    checkpoint directory so later calls agree. The path keeps its scheme
+    (``hdfs://``, ``s3a://``, ``file:``), so only Spark or Hadoop may open it.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -55,10 +56,7 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paddock-"))
         base = spark.sparkContext.getCheckpointDir()
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, *parts) if parts else base
-    return path
+    return "/".join([base.rstrip("/"), *parts])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -81,16 +79,18 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (``addPyFile`` of a
-    zip written once per application under the shared work folder), for
-    callers that put it on ``sys.path`` only in the driver process."""
+    """Make this package importable by Python workers, for callers that put
+    it on ``sys.path`` only in the driver process.
+
+    The archive is written to a private temporary folder of the driver, and
+    ``addPyFile`` copies it to the executors, so no shared folder is needed.
+    Only jobs that run Python workers call this.
+    """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    _SHIPPED.add(sc.applicationId)
     package = os.path.dirname(os.path.abspath(__file__))
-    target = work_dir(spark, "python", sc.applicationId)
-    os.makedirs(target, exist_ok=True)
+    target = os.path.realpath(tempfile.mkdtemp(prefix="paddock-package-"))
     archive = os.path.join(target, "paddock.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, dirs, files in os.walk(package):
@@ -100,3 +100,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

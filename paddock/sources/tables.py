@@ -12,8 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from paddock.session import ship_package
-
 _S, _L, _I, _D, _B, _TS = (T.StringType(), T.LongType(), T.IntegerType(),
                            T.DoubleType(), T.BooleanType(), T.TimestampType())
 
@@ -65,7 +63,6 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan one landed table with its declared schema."""
-    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 

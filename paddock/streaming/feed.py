@@ -39,7 +39,6 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
     table landed as one file is streamed from its parent folder, filtered to
     that file name.
     """
-    ship_package(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -237,6 +236,7 @@ def switch_stream(status_stream: DataFrame, meetings: DataFrame,
     live = (gate(status_stream).filter("is_live")
             .join(meetings.select("meeting_key", "series"), "meeting_key")
             .withWatermark("polled_at", reorder_delay))
+    ship_package(live.sparkSession)
     return live.groupBy("series").applyInPandasWithState(
         _switches, _SWITCH_OUT, _SWITCH_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
