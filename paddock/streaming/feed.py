@@ -2,9 +2,9 @@
 
 Every job reads its input as a file stream with a declared schema, writes
 through a checkpoint under the session's checkpoint directory, and can be
-stopped and restarted at any point: file sinks commit through their metadata
-log, and the table-updating sinks are idempotent per micro-batch (a replayed
-batch rewrites the same folders with the same rows).
+stopped and restarted at any point: each micro-batch is applied idempotently
+(a replayed batch rewrites the same folders with the same rows). No row is
+dropped for being late.
 
 The functions named after each job run its stream to the end of the
 available input (``availableNow``) and return the resulting table as a batch
@@ -17,19 +17,15 @@ from __future__ import annotations
 import os
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
 
 from paddock.operators.live import CAPTURE_COLUMNS, FEED_COLUMNS, captured_rows, gate
-from paddock.session import is_dir, path_exists, ship_package, work_dir
+from paddock.session import is_dir, path_exists, work_dir
 from paddock.functions.columns import status_clean, strip_ws
 from paddock.sources.tables import SCHEMAS, read_table, table_path
 
-DEDUPE_DELAY = "24 hours"
-REORDER_DELAY = "30 minutes"
-
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str,
                 max_files: int | None = None) -> DataFrame:
@@ -78,24 +74,42 @@ def live_session_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- capture ---------------------------------------------------------------
 
-def capture_stream(feed_stream: DataFrame, status: DataFrame,
-                   dedupe_delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Distinct feed rows of live polls, labelled for per-circuit, per-session,
-    per-year folders. Repeats are dropped within ``dedupe_delay`` of arrival
-    time, so the dedupe state stays bounded."""
-    distinct = (feed_stream.withWatermark("received_at", dedupe_delay)
-                .dropDuplicatesWithinWatermark(FEED_COLUMNS))
-    return captured_rows(distinct, status).select(*CAPTURE_COLUMNS)
+def capture_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_dir: str,
+                  out: str, waiting: str) -> None:
+    """Add a micro-batch's feed rows of live polls to the capture at ``out``.
+
+    The polls are read anew each time. Rows whose poll has not landed yet go
+    to ``waiting`` and are tried again with the next batch, however late that
+    is. Rows already captured by earlier batches are left out, so repeats are
+    found at any distance. A replayed batch rewrites its own folders.
+    """
+    status = read_table(spark, tables_dir, "session_status")
+    rows = batch.select(*FEED_COLUMNS)
+    before = f"{waiting}/batch={batch_id - 1}"
+    if path_exists(spark, before):
+        rows = rows.unionByName(spark.read.schema(SCHEMAS["live_timing"]).parquet(before))
+    rows = rows.distinct()
+    (rows.join(status.select("poll_id"), "poll_id", "left_anti")
+     .write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}"))
+    new = captured_rows(rows, status).select(*CAPTURE_COLUMNS)
+    if path_exists(spark, out):
+        schema = T.StructType([*new.schema.fields, T.StructField("batch", T.LongType())])
+        old = spark.read.schema(schema).parquet(out).filter(F.col("batch") < batch_id)
+        new = new.subtract(old.select(*CAPTURE_COLUMNS)
+                           .join(rows.select("poll_id").distinct(), "poll_id", "left_semi")
+                           .select(*CAPTURE_COLUMNS))
+    # Rows are dealt by label for few files each; a busy circuit's label is split further.
+    (new.withColumn("batch", F.lit(batch_id)).hint("rebalance", "file_label")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_label", "batch").parquet(out))
 
 
 def start_capture(spark: SparkSession, tables_dir: str, out: str, checkpoint: str,
                   max_files: int | None = None):
-    status = read_table(spark, tables_dir, "session_status")
-    # One task per folder label, so each label gets one file per micro-batch.
-    rows = capture_stream(read_stream(spark, tables_dir, "live_timing", max_files),
-                          status).repartition("file_label")
-    return (rows.writeStream.format("parquet").outputMode("append").partitionBy("file_label")
-            .option("path", out).option("checkpointLocation", checkpoint))
+    return (read_stream(spark, tables_dir, "live_timing", max_files)
+            .writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, batch_id: capture_batch(
+                spark, df, batch_id, tables_dir, out, f"{checkpoint}/waiting")))
 
 
 def live_timing_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,9 +156,11 @@ def merge_board(spark: SparkSession, batch: DataFrame, board: str) -> None:
     """
     bucket = F.pmod(F.xxhash64("session_key"), F.lit(BOARD_BUCKETS)).cast("int")
     news = _latest(batch).withColumn("bucket", bucket)
+    if news.isEmpty():
+        return
     if path_exists(spark, board):
         touched = news.select("bucket").distinct()
-        old = spark.read.parquet(board).join(touched, "bucket", "left_semi")
+        old = spark.read.schema(news.schema).parquet(board).join(touched, "bucket", "left_semi")
         rows = _latest(old.unionByName(news.select(*old.columns)))
     else:
         rows = news
@@ -173,109 +189,64 @@ def live_position_board(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- meeting switches ------------------------------------------------------------
 
 SWITCH_COLUMNS = ["series", "poll_id", "polled_at", "meeting_key", "previous_meeting_key"]
-_SWITCH_OUT = ("series string, poll_id long, polled_at timestamp, meeting_key long, "
-               "previous_meeting_key long, final boolean")
-_SWITCH_STATE = ("last_poll_id long, last_polled_at timestamp, last_meeting long, "
-                 "tail_poll_ids array<long>, tail_polled_at array<timestamp>, "
-                 "tail_meetings array<long>")
-
-
-def _switches(key, batches, state):
-    """Per series: merge new live polls into the buffered tail, emit the
-    meeting switches that the watermark has made final, and re-emit the
-    provisional ones of the tail."""
-    series = key[0]
-    frames = [b[["poll_id", "polled_at", "meeting_key"]] for b in batches]
-    new = pd.concat(frames) if frames else pd.DataFrame(columns=["poll_id", "polled_at",
-                                                                  "meeting_key"])
-    last = (None, None, None)
-    tail = pd.DataFrame(columns=["poll_id", "polled_at", "meeting_key"])
-    if state.exists:
-        s = state.get
-        last = (s[0], s[1], s[2])
-        tail = pd.DataFrame({"poll_id": list(s[3]), "polled_at": list(s[4]),
-                             "meeting_key": list(s[5])})
-    polls = pd.concat([tail, new]).drop_duplicates("poll_id")
-    polls["polled_at"] = pd.to_datetime(polls["polled_at"])
-    polls = polls.sort_values(["polled_at", "poll_id"], kind="mergesort")
-    watermark = state.getCurrentWatermarkMs()
-    cut = pd.Timestamp(watermark, unit="ms") if watermark and watermark > 0 else None
-    prev = polls["meeting_key"].shift(1)
-    if len(polls):
-        prev.iloc[0] = last[2] if last[2] is not None else None
-    changed = prev.isna() | (prev != polls["meeting_key"])
-    if last[2] is not None and len(polls):
-        changed.iloc[0] = polls["meeting_key"].iloc[0] != last[2]
-    final = (polls["polled_at"] <= cut) if cut is not None else pd.Series(False, index=polls.index)
-    out = polls.assign(previous_meeting_key=prev, final=final)[changed]
-    if final.any():
-        done = polls[final]
-        last = (int(done["poll_id"].iloc[-1]), done["polled_at"].iloc[-1],
-                int(done["meeting_key"].iloc[-1]))
-    rest = polls[~final]
-    state.update((last[0], last[1], last[2], rest["poll_id"].astype("int64").tolist(),
-                  rest["polled_at"].tolist(), rest["meeting_key"].astype("int64").tolist()))
-    if len(rest):
-        state.setTimeoutTimestamp(int(rest["polled_at"].max().value // 1_000_000) + 1)
-    marker = pd.DataFrame({"series": [series], "poll_id": [None], "polled_at": [pd.NaT],
-                           "meeting_key": [None], "previous_meeting_key": [None],
-                           "final": [False]})
-    rows = out.assign(series=series)[["series", "poll_id", "polled_at", "meeting_key",
-                                      "previous_meeting_key", "final"]]
-    yield pd.concat([rows, marker]).astype({"poll_id": "Int64", "meeting_key": "Int64",
-                                            "previous_meeting_key": "Int64"})
-
-
-def switch_stream(status_stream: DataFrame, meetings: DataFrame,
-                  reorder_delay: str = REORDER_DELAY) -> DataFrame:
-    """Meeting switches per series from a stream of status polls.
-
-    Polls may arrive out of order by up to ``reorder_delay``; the state holds
-    only that tail of recent polls plus the last final one.
-    """
-    live = (gate(status_stream).filter("is_live")
-            .join(meetings.select("meeting_key", "series"), "meeting_key")
-            .withWatermark("polled_at", reorder_delay))
-    ship_package(live.sparkSession)
-    return live.groupBy("series").applyInPandasWithState(
-        _switches, _SWITCH_OUT, _SWITCH_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def write_switches(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Final switches go to one folder per batch (rewritten on replay); the
-    provisional tail of each touched series replaces the previous one."""
-    batch = batch.persist()
-    (batch.filter("final").drop("final").write.mode("overwrite")
-     .parquet(os.path.join(out, "final", f"batch={batch_id}")))
-    (batch.filter(~F.col("final")).drop("final").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("series")
-     .parquet(os.path.join(out, "provisional")))
-    batch.unpersist()
+_SWITCH_SCHEMA = ("series string, poll_id long, polled_at timestamp, meeting_key long, "
+                  "previous_meeting_key long")
+_POLL_SCHEMA = "series string, poll_id long, polled_at timestamp, meeting_key long, batch long"
+
+
+def series_polls(status: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Polls taken while a session was ongoing, with their series."""
+    return (gate(status).filter("is_live").join(meetings.select("meeting_key", "series"),
+                                                "meeting_key")
+            .select("series", "poll_id", "polled_at", "meeting_key"))
+
+
+def switches(polls: DataFrame) -> DataFrame:
+    """Polls at which a series' feed shows another meeting than at the poll
+    before, by poll time."""
+    w = Window.partitionBy("series").orderBy("polled_at", "poll_id")
+    return (polls.withColumn("previous_meeting_key", F.lag("meeting_key").over(w))
+            .filter(F.col("previous_meeting_key").isNull()
+                    | (F.col("previous_meeting_key") != F.col("meeting_key")))
+            .select(*SWITCH_COLUMNS))
+
+
+def switches_batch(status: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Meeting switches of landed polls (batch form)."""
+    return switches(series_polls(status, meetings))
+
+
+def switch_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_dir: str,
+                 out: str) -> None:
+    """Land a micro-batch's live polls and find the switches of their series
+    anew from all polls landed so far. A poll may so arrive at any time and
+    still takes its place. A series has one poll a minute, so its history
+    stays small; a replayed batch rewrites its own folders."""
+    landed = f"{out}/polls"
+    polls = series_polls(batch, read_table(spark, tables_dir, "meetings"))
+    (polls.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("series", "batch").parquet(landed))
+    every = spark.read.schema(_POLL_SCHEMA).parquet(landed)
+    touched = every.filter(F.col("batch") == batch_id).select("series").distinct()
+    found = switches(every.filter(F.col("batch") <= batch_id).drop("batch").distinct()
+                     .join(touched, "series", "left_semi"))
+    (found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("series").parquet(f"{out}/switches"))
 
 
 def read_switches(spark: SparkSession, out: str) -> DataFrame:
-    """Final switches plus the current provisional tail."""
-    parts = []
-    for sub in ("final", "provisional"):
-        path = os.path.join(out, sub)
-        if path_exists(spark, path):
-            parts.append(spark.read.option("basePath", path).parquet(path)
-                         .select(*SWITCH_COLUMNS))
-    if not parts:
-        return spark.createDataFrame([], _SWITCH_OUT).select(*SWITCH_COLUMNS)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows.filter(F.col("poll_id").isNotNull())
+    """The switches found so far."""
+    if not path_exists(spark, f"{out}/switches"):
+        return spark.createDataFrame([], _SWITCH_SCHEMA)
+    return (spark.read.schema(_SWITCH_SCHEMA).parquet(f"{out}/switches")
+            .select(*SWITCH_COLUMNS))
 
 
 def start_switches(spark: SparkSession, tables_dir: str, out: str, checkpoint: str,
                    max_files: int | None = None):
-    meetings = read_table(spark, tables_dir, "meetings")
-    rows = switch_stream(read_stream(spark, tables_dir, "session_status", max_files), meetings)
-    return (rows.writeStream.outputMode("append")
-            .foreachBatch(lambda df, bid: write_switches(df, bid, out))
-            .option("checkpointLocation", checkpoint))
+    return (read_stream(spark, tables_dir, "session_status", max_files)
+            .writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, batch_id: switch_batch(spark, df, batch_id, tables_dir, out)))
 
 
 def new_session_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,15 +254,3 @@ def new_session_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _fresh(spark, "new_session_detection")
     _run(start_switches(spark, tables_dir, out, ckpt), ckpt)
     return read_switches(spark, out)
-
-
-def switches_batch(status: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Batch form of the meeting-switch detection (a ``lag`` per series)."""
-    live = (gate(status).filter("is_live")
-            .join(meetings.select("meeting_key", "series"), "meeting_key"))
-    w = Window.partitionBy("series").orderBy("polled_at", "poll_id")
-    prev = F.lag("meeting_key").over(w)
-    return (live.withColumn("previous_meeting_key", prev)
-            .filter(F.col("previous_meeting_key").isNull()
-                    | (F.col("previous_meeting_key") != F.col("meeting_key")))
-            .select(*SWITCH_COLUMNS))

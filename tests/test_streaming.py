@@ -105,3 +105,34 @@ def test_switches_carry_state_across_batches_and_restart(spark, sf_dir):
     got = feed.read_switches(spark, out)
     want = feed.switches_batch(status, read_table(spark, sf_dir, "meetings"))
     assert _rows(got, feed.SWITCH_COLUMNS) == _rows(want, feed.SWITCH_COLUMNS)
+
+
+def test_streams_lose_nothing_out_of_order(spark, sf_dir):
+    """Feed and poll files land out of time order, polls after their feed
+    rows, the first batch has no live row, and the jobs restart in between."""
+    from pyspark.sql import functions as F
+    base = tempfile.mkdtemp(prefix="late-")
+    tables = os.path.join(base, "tables")
+    t = Tables(spark, sf_dir)
+    t.meetings.write.parquet(os.path.join(tables, "meetings.parquet"))
+    share = F.pmod(F.xxhash64("poll_id"), F.lit(3))
+    idle = live.gate(t.session_status).filter("not is_live").select("poll_id")
+    feeds = [t.live_timing.join(idle, "poll_id", "left_semi").select(*live.FEED_COLUMNS),
+             t.live_timing.filter(share == 2), t.live_timing.filter(share < 2)]
+    polls = [t.session_status.filter(share == 0), t.session_status.filter(share == 1),
+             t.session_status.filter(share == 2)]
+    out = {k: os.path.join(base, k) for k in ("capture", "board", "switches")}
+    for rows, seen in zip(feeds, polls):
+        for name, part in (("live_timing", rows), ("session_status", seen)):
+            part.coalesce(1).write.mode("append").parquet(os.path.join(tables, f"{name}.parquet"))
+        feed._run(feed.start_capture(spark, tables, out["capture"], base + "/c1"), base + "/c1")
+        feed._run(feed.start_switches(spark, tables, out["switches"], base + "/c2"), base + "/c2")
+    got = spark.read.parquet(out["capture"]).select(*live.CAPTURE_COLUMNS)
+    want = live.live_timing_rows(t.live_timing, t.session_status)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    assert _rows(feed.read_switches(spark, out["switches"]), feed.SWITCH_COLUMNS) == _rows(
+        feed.switches_batch(t.session_status, t.meetings), feed.SWITCH_COLUMNS)
+    updates = feed.board_updates(t.live_timing, t.session_status)
+    for part in (updates.limit(0), updates):
+        feed.merge_board(spark, part, out["board"])
+    assert spark.read.parquet(out["board"]).count() == feed._latest(updates).count()
