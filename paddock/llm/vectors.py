@@ -20,6 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,8 +140,10 @@ def near_pairs(vectors: DataFrame, least: float) -> DataFrame:
             # The last tile may go on in the next batch.
             ends = np.append(starts[1:], len(whole)) if batch is None else starts[1:]
             waiting = None if batch is None else whole.slice(int(starts[-1]))
+            starts = starts[:len(ends)]
+            close = _may_link(whole.column(6), starts, ends, least)
             found = [_compare(whole.slice(a, b - a), least)
-                     for a, b in zip(starts.tolist(), ends.tolist())]
+                     for a, b in zip(starts[close].tolist(), ends[close].tolist())]
             found = [f for f in found if f is not None]
             if found:
                 yield pa.RecordBatch.from_arrays(
@@ -154,10 +157,23 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def _may_link(vectors: pa.Array, starts: np.ndarray, ends: np.ndarray, least: float) -> np.ndarray:
+    """Which tiles can hold a link. Most tiles are chance meetings of two
+    vectors; all of those are compared at once."""
+    close = ends - starts > 2
+    lengths = pc.binary_length(vectors).to_numpy()
+    two = np.flatnonzero(ends - starts == 2)
+    for length in np.unique(lengths[starts[two]]):
+        some = two[lengths[starts[two]] == length]
+        left = _unit(_rows(vectors.take(pa.array(starts[some])), "<f8"))
+        right = _unit(_rows(vectors.take(pa.array(starts[some] + 1)), "<f8"))
+        # The exact comparison follows; the margin is far above rounding errors.
+        close[some] = np.einsum("ij,ij->i", left, right) >= least - 1e-9
+    return close
+
+
 def _compare(rows: pa.RecordBatch, least: float) -> tuple[np.ndarray, ...] | None:
     key, low, high = (rows.column(i)[0].as_py() for i in range(3))
-    if len(rows) < 2:
-        return None
     ids, copies = rows.column(4).to_numpy(), rows.column(5).to_numpy()
     links, label = tile_links(key, low != high, rows.column(3).to_numpy(), copies,
                               _unit(_rows(rows.column(6), "<f8")), _rows(rows.column(7), "<i4"),
