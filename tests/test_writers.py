@@ -72,3 +72,29 @@ def test_clean_laps_written_by_session_type_and_season(spark, sf_dir):
     types = {d.split("=", 1)[1] for d in os.listdir(path) if d.startswith("session_type=")}
     assert types == {r[0] for r in clean.select("session_type").distinct().collect()}
     assert spark.read.parquet(path).count() == clean.count()
+
+
+def test_rewriting_one_series_keeps_the_other(spark, tmp_path):
+    from paddock.plans.hybrid import write_forecast
+    calendar = spark.createDataFrame([(1, "a", 2024, 3), (2, "b", 2024, 3)],
+                                     "session_key long, series string, season int, round int")
+    rows = spark.createDataFrame([(1, "44", 1.0), (2, "44", 1.0)],
+                                 "session_key long, driver_number string, predicted_score double")
+    path = str(tmp_path / "forecasts")
+    write_forecast(rows, calendar, path)
+    write_forecast(rows.filter("session_key = 1"), calendar, path)
+    assert sorted(r.session_key for r in spark.read.parquet(path).collect()) == [1, 2]
+
+
+def test_models_use_the_assigned_folds(spark):
+    """A disqualified driver keeps a fold of their own and moves nobody else's."""
+    from paddock.plans.circuit import LABELLED_FEATURES, assign_folds, fold_models
+    rows = spark.createDataFrame(
+        [("a", 1, s, str(d), None if d == 3 else d, *[float(d)] * len(LABELLED_FEATURES))
+         for s in range(4) for d in range(1, 9)],
+        "series string, circuit_id long, session_key long, driver_number string, "
+        "final_position int, " + ", ".join(f"{c} double" for c in LABELLED_FEATURES))
+    want = {r.fold: r["count"] for r in
+            assign_folds(rows).filter("final_position is not null").groupBy("fold").count().collect()}
+    got = {r.fold: r.validation_rows for r in fold_models(rows).collect()}
+    assert got == want
