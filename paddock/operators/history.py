@@ -121,6 +121,28 @@ def prior_history(summaries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(earlier).alias("prior_races"))
 
 
+def history_before(entries: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Means over earlier seasons' races at the same venue for any race
+    entries (session_key, driver_number, series, circuit_id, season).
+
+    Entries need no laps of their own, so cars that never started and races
+    still to come have a history too. Entries and summaries share one shuffle.
+    """
+    keys = ["session_key", "driver_number", "series", "circuit_id", "season"]
+    values = ["avg_lap_time", "pit_stops", "max_stint"]
+    asked = entries.select(*keys, *[F.lit(None).cast("double").alias(c) for c in values],
+                           F.lit(True).alias("asked"))
+    raced = summaries.select(*keys, *[F.col(c).cast("double").alias(c) for c in values],
+                             F.lit(False).alias("asked"))
+    earlier = (Window.partitionBy("series", "circuit_id", "driver_number").orderBy("season")
+               .rangeBetween(Window.unboundedPreceding, -1))
+    return asked.union(raced).select(
+        "session_key", "driver_number", "asked",
+        F.avg("avg_lap_time").over(earlier).alias("hist_avg_lap_time"),
+        F.avg("pit_stops").over(earlier).alias("hist_pit_stops"),
+        F.avg("max_stint").over(earlier).alias("hist_stints")).filter("asked").drop("asked")
+
+
 def driver_history_prior_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leak-free per-race driver history from earlier seasons only."""
     t = Tables(spark, tables_dir)
