@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import finite_or_null, strip_ws
+from paddock.sources.outputs import output_path, publish
 from paddock.sources.results import race_results, session_calendar
 from paddock.sources.tables import Tables
 
@@ -107,7 +108,8 @@ def forecast_report_of(t: Tables) -> DataFrame:
 
 def forecast_race_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every submitted race forecast scored against the official result."""
-    return forecast_report_of(Tables(spark, tables_dir))
+    return publish(forecast_report_of(Tables(spark, tables_dir)), write_report,
+                   output_path(spark, tables_dir, "race_report"))
 
 
 def write_report(report: DataFrame, path: str) -> None:
@@ -133,7 +135,8 @@ def season_summary(report: DataFrame, calendar: DataFrame) -> DataFrame:
 def forecast_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season averages of the per-race forecast report, in long form."""
     t = Tables(spark, tables_dir)
-    return season_summary(forecast_report_of(t), session_calendar(t.sessions, t.meetings))
+    summary = season_summary(forecast_report_of(t), session_calendar(t.sessions, t.meetings))
+    return publish(summary, write_summary, output_path(spark, tables_dir, "race_report"))
 
 
 def write_summary(summary: DataFrame, report_path: str) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import ms_to_seconds, strip_ws
+from paddock.sources.outputs import output_path, publish
 from paddock.sources.tables import Tables
 
 LAP_KEY = ["session_key", "driver_number", "lap_number"]
@@ -84,10 +85,12 @@ def lap_quarantine(laps: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def write_clean_laps(clean: DataFrame, meetings: DataFrame, path: str) -> None:
     """Write clean laps partitioned by session type and season, replacing only
-    the partitions present in ``clean``."""
-    seasons = meetings.select("meeting_key", "season")
+    the partitions present in ``clean``. Rows are first gathered by partition,
+    large ones split, so the table has neither tiny files nor a slow task."""
+    seasons = meetings.select("meeting_key", "season").distinct()
     (clean.join(seasons, "meeting_key")
      .select(*CLEAN_LAP_COLUMNS, "session_type", "season")
+     .hint("rebalance", F.col("session_type"), F.col("season"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("session_type", "season").parquet(path))
 
@@ -95,7 +98,8 @@ def write_clean_laps(clean: DataFrame, meetings: DataFrame, path: str) -> None:
 def laps_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean lap table of the archive in ``tables_dir``."""
     t = Tables(spark, tables_dir)
-    return clean_laps(t.laps, t.sessions).select(*CLEAN_LAP_COLUMNS)
+    return publish(clean_laps(t.laps, t.sessions), write_clean_laps, t.meetings,
+                   output_path(spark, tables_dir, "laps")).select(*CLEAN_LAP_COLUMNS)
 
 
 def race_laps(laps: DataFrame, sessions: DataFrame, session_type: str = "R") -> DataFrame:

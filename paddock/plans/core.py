@@ -16,6 +16,7 @@ from paddock.operators.history import previous_races, previous_season, race_cale
 from paddock.operators.labels import race_grid
 from paddock.operators.laps import clean_laps, summarize_core
 from paddock.plans.hybrid import fit_scaler, qualifiers, scale
+from paddock.sources.outputs import output_path, publish, write_forecast, write_scored_races
 from paddock.sources.tables import Tables
 
 CORE_FEATURES = ["grid_position", "hist_avg_lap_time", "hist_pit_stops", "hist_stints"]
@@ -102,11 +103,14 @@ def blended(rows: DataFrame, fit: dict, out: str = "predicted_score") -> DataFra
 
 def core_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core forecast of every race with last season's race at the venue."""
-    rows = core_features(Tables(spark, tables_dir)).persist()
+    t = Tables(spark, tables_dir)
+    rows = core_features(t).persist()
     fit = fit_core(spark, rows)
     keys = ["session_key", "driver_number"]
     scored = blended(_model_input(rows), fit).drop("hist_avg_lap_time")
-    return scored.join(rows.select(*keys, "hist_avg_lap_time"), keys).select(*CORE_COLUMNS)
+    out = scored.join(rows.select(*keys, "hist_avg_lap_time"), keys).select(*CORE_COLUMNS)
+    return publish(out, write_forecast, race_calendar(t.sessions, t.meetings),
+                   output_path(spark, tables_dir, "core_forecast"))
 
 
 def load_core(spark: SparkSession, version: int | None = None) -> dict | None:
@@ -149,4 +153,5 @@ def batch_scoring(spark: SparkSession, tables_dir: str, version: int | None = No
     if fit is None:
         fit_core(spark, core_features(t).persist())
         fit = load_core(spark)
-    return score_with(scoring_rows(t), fit)
+    return publish(score_with(scoring_rows(t), fit), write_scored_races,
+                   output_path(spark, tables_dir, "batch_scoring"), "score")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.history import race_calendar
 from paddock.operators.laps import CLEAN_LAPS_SQL, clean_laps
+from paddock.sources.outputs import output_path, publish
 from paddock.sources.tables import Tables
 
 EXPORT_COLUMNS = ["series", "season", "round", "session_key", "driver_number", "avg_lap_time",
@@ -26,7 +27,8 @@ def round_features(laps: DataFrame, sessions: DataFrame, meetings: DataFrame) ->
 def round_feature_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Race features of every round that has race laps."""
     t = Tables(spark, tables_dir)
-    return round_features(t.laps, t.sessions, t.meetings)
+    return publish(round_features(t.laps, t.sessions, t.meetings), write_rounds,
+                   output_path(spark, tables_dir, "round_features"))
 
 
 def write_rounds(features: DataFrame, path: str) -> None:

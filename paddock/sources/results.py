@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import strip_ws
 from paddock.session import path_exists, work_dir
+from paddock.sources.outputs import output_path
 from paddock.sources.tables import Tables
 
 CLASSIFIED_TYPES = ["Q", "S", "R"]
@@ -64,7 +65,9 @@ def results_quarantine(results: DataFrame, sessions: DataFrame) -> DataFrame:
 def results_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current results table of the archive in ``tables_dir``."""
     t = Tables(spark, tables_dir)
-    return load_results(t.results, t.sessions, t.meetings)
+    rows = load_results(t.results, t.sessions, t.meetings).persist()
+    upsert_results(spark, rows, output_path(spark, tables_dir, "results"))
+    return rows
 
 
 def upsert_results(spark: SparkSession, incoming: DataFrame, target: str) -> None:

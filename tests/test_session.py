@@ -1,7 +1,8 @@
 """Where jobs put shared files, and how Python workers get the package."""
 
 import paddock.session as session
-from paddock.operators.laps import laps_clean
+from paddock.operators.laps import race_lap_summary_core
+from paddock.sources import outputs
 
 
 class _Context:
@@ -46,10 +47,11 @@ def test_work_folder_keeps_the_scheme():
     assert session.work_dir(cluster, "models", "a") == "hdfs://nn/ck/models/a"
 
 
-def test_table_jobs_need_no_checkpoint_folder(spark, sf_dir, monkeypatch):
+def test_read_only_jobs_need_no_checkpoint_folder(spark, sf_dir, monkeypatch):
     def refuse(*_):
-        raise AssertionError("a plain table job asked for the shared folder")
+        raise AssertionError("a job that writes nothing asked for the shared folder")
 
     monkeypatch.setattr(session, "work_dir", refuse)
+    monkeypatch.setattr(outputs, "work_dir", refuse)
     monkeypatch.setattr(session, "ship_package", refuse)
-    assert laps_clean(spark, sf_dir).limit(1).count() == 1
+    assert race_lap_summary_core(spark, sf_dir).limit(1).count() == 1

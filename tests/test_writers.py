@@ -44,7 +44,7 @@ def test_round_export_has_one_folder_per_round_with_laps(spark, sf_dir):
 
 def test_forecast_write_replaces_only_its_races(spark, sf_dir):
     from paddock.operators.history import race_calendar
-    from paddock.plans.hybrid import write_forecast
+    from paddock.sources.outputs import write_forecast
     t = Tables(spark, sf_dir)
     cal = race_calendar(t.sessions, t.meetings)
     # Made-up scores for every race's qualifiers, then new scores for one race.
@@ -75,7 +75,7 @@ def test_clean_laps_written_by_session_type_and_season(spark, sf_dir):
 
 
 def test_rewriting_one_series_keeps_the_other(spark, tmp_path):
-    from paddock.plans.hybrid import write_forecast
+    from paddock.sources.outputs import write_forecast
     calendar = spark.createDataFrame([(1, "a", 2024, 3), (2, "b", 2024, 3)],
                                      "session_key long, series string, season int, round int")
     rows = spark.createDataFrame([(1, "44", 1.0), (2, "44", 1.0)],
@@ -98,3 +98,17 @@ def test_models_use_the_assigned_folds(spark):
             assign_folds(rows).filter("final_position is not null").groupBy("fold").count().collect()}
     got = {r.fold: r.validation_rows for r in fold_models(rows).collect()}
     assert got == want
+
+
+def test_jobs_write_what_they_return(spark, sf_dir):
+    from paddock.operators import forecasts, laps
+    from paddock.sources.outputs import output_path
+    jobs = {"laps": laps.laps_clean, "results": results.results_load,
+            "race_report": forecasts.forecast_race_report,
+            "race_report_season_summary": forecasts.forecast_season_summary,
+            "round_features": export.round_feature_export}
+    for name, job in jobs.items():
+        rows = job(spark, sf_dir)
+        written = spark.read.parquet(output_path(spark, sf_dir, name))
+        assert written.count() == rows.count() > 0, name
+        assert set(rows.columns) <= set(written.columns), name
