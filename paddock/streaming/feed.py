@@ -21,7 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.operators.live import CAPTURE_COLUMNS, FEED_COLUMNS, captured_rows, gate
+from paddock.operators.forecasts import forecast_snapshot_of
+from paddock.operators.live import (CAPTURE_COLUMNS, FEED_COLUMNS, captured_rows, gate,
+                                    live_polls)
+from paddock.operators.overtakes import forecast_distance, race_places
 from paddock.session import is_dir, path_exists, work_dir
 from paddock.functions.columns import status_clean, strip_ws
 from paddock.sources.tables import SCHEMAS, read_table, table_path
@@ -254,3 +257,82 @@ def new_session_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _fresh(spark, "new_session_detection")
     _run(start_switches(spark, tables_dir, out, ckpt), ckpt)
     return read_switches(spark, out)
+
+
+# --- forecasts against the running order ------------------------------------------
+
+TRACKING_COLUMNS = ["session_key", "poll_id", "model_name", "model_version", "polled_at", "cars",
+                    "mae", "leader_hit"]
+_TRACKING_SCHEMA = ("session_key long, poll_id long, model_name string, model_version int, "
+                    "polled_at timestamp, cars long, mae double, leader_hit boolean, batch long")
+# Landed rows lie in folders of this many polls, so a batch reads back only the
+# folders of its own polls.
+POLLS_PER_BLOCK = 10_000
+
+
+def _feed_and_polls(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
+    """Feed rows and status polls as one stream, each in its own column."""
+    feed = read_stream(spark, tables_dir, "live_timing", max_files)
+    polls = read_stream(spark, tables_dir, "session_status", max_files)
+    return (feed.select(F.struct(*feed.columns).alias("feed"))
+            .unionByName(polls.select(F.struct(*polls.columns).alias("poll")),
+                         allowMissingColumns=True))
+
+
+def tracking_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_dir: str,
+                   out: str) -> None:
+    """Land a micro-batch's feed rows and polls, then compare the forecasts with
+    the running order anew at every poll that it touches, from all rows landed
+    so far. So the order of arrival doesn't matter, and a replayed batch
+    rewrites its own folders."""
+    block = F.floor(F.col("poll_id") / POLLS_PER_BLOCK).cast("long")
+    batch = batch.persist()
+    landed = {}
+    for name in ("feed", "poll"):
+        path = f"{out}/{name}"
+        (batch.filter(F.col(name).isNotNull()).select(f"{name}.*").distinct()
+         .withColumn("block", block).withColumn("batch", F.lit(batch_id))
+         .hint("rebalance", "block")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("block", "batch").parquet(path))
+        table = SCHEMAS["live_timing" if name == "feed" else "session_status"]
+        schema = T.StructType([*table.fields, T.StructField("block", T.LongType()),
+                               T.StructField("batch", T.LongType())])
+        landed[name] = spark.read.schema(schema).parquet(path).filter(F.col("batch") <= batch_id)
+    touched = (batch.select(F.coalesce("feed.poll_id", "poll.poll_id").alias("poll_id"))
+               .distinct().withColumn("block", block))
+    feed, polls = (landed[k].join(touched, ["block", "poll_id"], "left_semi")
+                   for k in ("feed", "poll"))
+    sessions = read_table(spark, tables_dir, "sessions")
+    snapshot = forecast_snapshot_of(read_table(spark, tables_dir, "forecasts"), sessions)
+    (forecast_distance(race_places(feed, sessions),
+                       live_polls(polls).select("poll_id", "polled_at").distinct(), snapshot)
+     .select(*TRACKING_COLUMNS).withColumn("batch", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(f"{out}/tracking"))
+    batch.unpersist()
+
+
+def read_tracking(spark: SparkSession, out: str) -> DataFrame:
+    """The comparison at each poll, as the last batch that touched it left it."""
+    if not path_exists(spark, f"{out}/tracking"):
+        return spark.createDataFrame([], _TRACKING_SCHEMA).select(*TRACKING_COLUMNS)
+    key = TRACKING_COLUMNS[:4]
+    newest = F.max(F.struct("batch", *TRACKING_COLUMNS[4:])).alias("_row")
+    return (spark.read.schema(_TRACKING_SCHEMA).parquet(f"{out}/tracking")
+            .groupBy(*key).agg(newest).select(*key, "_row.*").select(*TRACKING_COLUMNS))
+
+
+def start_tracking(spark: SparkSession, tables_dir: str, out: str, checkpoint: str,
+                   max_files: int | None = None):
+    return (_feed_and_polls(spark, tables_dir, max_files)
+            .writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, batch_id: tracking_batch(spark, df, batch_id, tables_dir,
+                                                              out)))
+
+
+def live_forecast_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each forecast is from the live order, at every poll of a race."""
+    out, ckpt = _fresh(spark, "live_forecast_tracking")
+    _run(start_tracking(spark, tables_dir, out, ckpt), ckpt)
+    return read_tracking(spark, out)
