@@ -73,17 +73,22 @@ def matched_rows(snapshot: DataFrame, results: DataFrame, sessions: DataFrame) -
     predicted and actual rank within each model version's race."""
     actual = (race_results(results, sessions).filter(F.col("position").isNotNull())
               .select("session_key", "driver_number", "position"))
-    rows = snapshot.filter(F.col("score").isNotNull()).join(actual, ["session_key", "driver_number"])
-    race = Window.partitionBy(*MODEL_RACE)
+    return ranked(snapshot.filter(F.col("score").isNotNull())
+                  .join(actual, ["session_key", "driver_number"]))
+
+
+def ranked(rows: DataFrame, race_cols: list[str] = MODEL_RACE) -> DataFrame:
+    """Add each car's predicted and actual rank within its race."""
+    race = Window.partitionBy(*race_cols)
     return (rows
             .withColumn("pred_rank", F.row_number().over(race.orderBy("score", "driver_number")))
             .withColumn("act_rank", F.row_number().over(race.orderBy("position", "driver_number"))))
 
 
-def race_report(matched: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per model version and race: MAE, accuracy, winner, top-3 and top-10 hits."""
+def race_metrics(matched: DataFrame, race_cols: list[str] = MODEL_RACE) -> DataFrame:
+    """Per race: cars, MAE, accuracy, winner, top-3 and top-10 hits."""
     both = lambda k: F.count(F.when((F.col("pred_rank") <= k) & (F.col("act_rank") <= k), 1))
-    agg = matched.groupBy(*MODEL_RACE).agg(
+    agg = matched.groupBy(*race_cols).agg(
         F.count(F.lit(1)).alias("n_drivers"),
         F.avg(F.abs(F.col("score") - F.col("position"))).alias("mae"),
         F.max(F.when((F.col("pred_rank") == 1) & (F.col("act_rank") == 1), 100.0)
@@ -91,12 +96,17 @@ def race_report(matched: DataFrame, calendar: DataFrame) -> DataFrame:
         both(3).alias("_top3"), both(10).alias("_top10"))
     n = F.col("n_drivers")
     acc = (1 - F.col("mae") / 20) * 100
-    return (agg.join(calendar.select("session_key", "season", "round", "event_name"),
-                     "session_key")
-            .withColumn("accuracy_pct", acc)
+    return (agg.withColumn("accuracy_pct", acc)
             .withColumn("overall_accuracy_pct", F.greatest(F.lit(0.0), acc))
             .withColumn("top3_pct", 100.0 * F.col("_top3") / F.least(F.lit(3), n))
             .withColumn("top10_pct", 100.0 * F.col("_top10") / F.least(F.lit(10), n))
+            .drop("_top3", "_top10"))
+
+
+def race_report(matched: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The metrics of each model version's race, with season, round and event."""
+    return (race_metrics(matched)
+            .join(calendar.select("session_key", "season", "round", "event_name"), "session_key")
             .select(*REPORT_COLUMNS))
 
 

@@ -9,11 +9,20 @@ as one folder per race.
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+import uuid
+from urllib.parse import unquote
+
+import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.functions.columns import strip_ws
+from paddock.session import ship_package
 
 # Names searched, in order, for the finishing-position column of a file.
 LABEL_NAMES = ["FinishPosition_actual", "FinishPosition", "Position_actual", "Position"]
@@ -39,8 +48,8 @@ def read_race_files(spark: SparkSession, folder: str, schema: T.StructType | Non
         rows = rows.schema(schema)
     df = rows.csv(folder)
     name = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1)
-    event = F.regexp_replace(F.regexp_replace(name, r"^(predictions|results)_?", ""),
-                             r"_?" + year_pattern + r"_?", " ")
+    event = F.regexp_replace(F.regexp_replace(name, r"^(predictions|results)_?|_results$", ""),
+                             r"_?" + year_pattern + r"_(predicted_)?", " ")
     return (df.withColumn("race_file", name)
             .withColumn("season", F.regexp_extract(name, year_pattern, 1).cast("int"))
             .withColumn("event_name", F.trim(F.regexp_replace(event, "_", " "))))
@@ -79,3 +88,79 @@ def write_race_files(df: DataFrame, path: str, race_cols: tuple[str, ...] = ("se
     (df.repartition(*race_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("header", True)
      .partitionBy(*race_cols).csv(path))
+
+
+# Characters that some file system can't hold in a name; written as %XX.
+_UNSAFE = re.compile(r'[%/\\:*?"<>|\x00-\x1f]')
+
+
+def safe_name(text: str) -> str:
+    """``text`` as part of a file name; ``unquote`` gives it back whole."""
+    return _UNSAFE.sub(lambda m: f"%{ord(m[0]):02X}", text)
+
+
+def write_named_files(rows: DataFrame, path: str) -> int:
+    """Write one CSV file, with a header row, for each pair of ``folder`` and
+    ``file`` in ``rows``; the other columns are its content. Returns the number
+    of files.
+
+    Spark's own writer can't name files, so the task that holds a file's rows
+    writes it through Arrow's file systems. A file appears whole or not at all.
+    A file holds one race's field.
+    """
+    ship_package(rows.sparkSession)
+    content = [c for c in rows.columns if c not in ("folder", "file")]
+
+    def write(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        fs, base = pafs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+        folder = "/".join([base.rstrip("/"), *[safe_name(p) for p in key[0]]])
+        fs.create_dir(folder, recursive=True)
+        part = f"{folder}/.{uuid.uuid4().hex}"
+        with fs.open_output_stream(part) as out:
+            out.write(pdf[content].to_csv(index=False).encode())
+        fs.move(part, f"{folder}/{safe_name(key[1])}")
+        return pd.DataFrame({"files": [1]})
+
+    text = rows.select("folder", "file", *[F.col(c).cast("string").alias(c) for c in content])
+    return text.groupBy("folder", "file").applyInPandas(write, "files long").count()
+
+
+_FILE_ROWS = "folder array<string>, file string, driver_key string, value double"
+
+
+def _file_rows(names: list[str]):
+    """Reader of whole CSV texts: driver key and the first present column of
+    ``names``, by each file's own header. A file without rows gives one row
+    without a driver."""
+    def number(text):
+        try:
+            return float(text)
+        except ValueError:
+            return None
+
+    def parse(path: str, text: str):
+        *folder, name = [unquote(unquote(p)) for p in path.split("/")]
+        head, *rows = list(csv.reader(io.StringIO(text, newline=""))) or [[]]
+        key = next((i for i, c in enumerate(head) if "driver" in c.lower()), None)
+        value = next((head.index(c) for c in names if c in head), None)
+        found = [] if key is None or value is None else [
+            (folder, name, r[key].strip().upper(), number(r[value]))
+            for r in rows if len(r) > max(key, value)]
+        return found or [(folder, name, None, None)]
+
+    def run(batches):
+        for pdf in batches:
+            out = [r for p, t in zip(pdf["path"], pdf["value"]) for r in parse(p, t)]
+            yield pd.DataFrame(out, columns=["folder", "file", "driver_key", "value"])
+    return run
+
+
+def read_named_files(spark: SparkSession, path: str, pattern: str, names: list[str]) -> DataFrame:
+    """Every CSV file below ``path`` whose name fits ``pattern``: its folders
+    and name, and per row the driver and the value of the first column of
+    ``names`` that the file has. Files may differ in their columns."""
+    ship_package(spark)
+    texts = (spark.read.option("recursiveFileLookup", True)
+             .option("pathGlobFilter", pattern).text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("path"), "value"))
+    return texts.mapInPandas(_file_rows(names), _FILE_ROWS)

@@ -27,3 +27,41 @@ def test_race_files_round_trip(spark):
 def test_label_detection_order(spark):
     df = spark.createDataFrame([(1, 2, 3)], "Driver int, Position int, FinishPosition int")
     assert files.detect_columns(df) == ("Driver", "FinishPosition")
+
+
+def test_file_names_pair_up(spark):
+    folder = tempfile.mkdtemp(prefix="paired-")
+    # Made-up prediction and result files of one race.
+    for name in ("2025_predicted_Japanese_Grand_Prix.csv", "2025_Japanese_Grand_Prix_results.csv"):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("Driver,Position\n1,1\n")
+    rows = files.read_race_files(spark, folder).select("season", "event_name").collect()
+    assert [tuple(r) for r in rows] == [(2025, "Japanese Grand Prix")] * 2
+
+
+def test_evaluates_files_with_odd_names_and_columns(spark):
+    from pyspark.sql import functions as F
+
+    from paddock.plans import file_evaluation as ev
+    path = tempfile.mkdtemp(prefix="evaluated-")
+    # Made-up forecasts: race 1 is scored, race 2 has no result, race 3 shares no driver.
+    event = "São 50%+ A/B: Prix"
+    rows = spark.createDataFrame(
+        [("_m/x", 1, k, 2024, event, d, s) for k, d, s in
+         [(1, "7", 1.5), (1, "8", 2.5), (2, "7", 1.0), (3, "07", 1.0)]],
+        "model_name string, model_version int, session_key long, season int, event string, "
+        "DriverNumber string, PredictedPosition double").withColumn("folder", ev.forecast_folder())
+    assert files.write_named_files(rows.select(
+        "folder", ev.prediction_file("season", "event").alias("file"), "DriverNumber",
+        "PredictedPosition"), path) == 3
+    files.write_named_files(rows.filter("session_key <> 2 AND DriverNumber <> '8'").select(
+        "folder", ev.result_file("season", "event").alias("file"), F.lit("a,b").alias("Team"),
+        F.lit(" 7").alias("driver"), F.lit(1).alias("Position_actual")), path)
+    got = {r.session_key: r for r in ev.evaluate_files(spark, path).collect()}
+    assert {k: r.status for k, r in got.items()} == {1: "ok", 2: "no_result", 3: "no_shared_driver"}
+    assert got[1].mae == 0.5 and got[1].n_drivers == 1 and got[2].mae is None
+    assert got[1].grand_prix == event and got[1].model_name == "_m/x"
+    ev.write_evaluation(ev.evaluate_files(spark, path), path + "-report")
+    summary = {r.metric: r.average for r in
+               spark.read.parquet(path + "-report/season_summary").collect()}
+    assert summary["mae"] == 0.5
