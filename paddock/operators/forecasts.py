@@ -283,10 +283,11 @@ def candidates(snapshot: DataFrame, results: DataFrame, sessions: DataFrame,
                meetings: DataFrame, update_log: DataFrame, model_name: str = "hybrid_net"
                ) -> DataFrame:
     """Races with a current classification and a stored forecast of
-    ``model_name`` that the update log does not list under any model type."""
+    ``model_name`` that the update log does not list under any model type, with
+    the cars that have both a finish and a score of any model version."""
     cur = race_results(results, sessions)
     per_race = cur.groupBy("session_key").agg(F.max("revision").alias("latest_revision"))
-    fc = latest_version(snapshot, model_name)
+    fc = snapshot.filter(F.col("model_name") == model_name)
     matched = (fc.filter(F.col("score").isNotNull())
                .join(cur.filter(F.col("position").isNotNull())
                      .select("session_key", "driver_number"), ["session_key", "driver_number"])
@@ -455,9 +456,7 @@ WHERE v.model_version = v.mv AND v.score IS NOT NULL AND r.position IS NOT NULL
 
 UPDATE_CANDIDATES_SQL = f"""
 WITH f AS ({FORECAST_SNAPSHOT_SQL}),
-v AS (SELECT *, max(model_version) OVER (PARTITION BY session_key) AS mv FROM f
-      WHERE model_name = 'hybrid_net'),
-fc AS (SELECT * FROM v WHERE model_version = mv),
+fc AS (SELECT * FROM f WHERE model_name = 'hybrid_net'),
 cur AS ({RACE_RESULTS_SQL}),
 pr AS (SELECT session_key, max(revision) AS latest_revision FROM cur GROUP BY 1),
 mt AS (SELECT fc.session_key, count(DISTINCT fc.driver_number) AS matched_drivers

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators import overtakes, pits
@@ -12,6 +13,11 @@ from paddock.sources.tables import SCHEMAS, Tables
 from paddock.streaming import feed
 from tests.conftest import assert_frames_match
 
+CASES = [
+    (pits.pit_stop_loss, pits.PIT_STOP_LOSS_SQL),
+    (overtakes.position_changes_from_feed, overtakes.POSITION_CHANGES_SQL),
+    (feed.live_forecast_tracking, overtakes.LIVE_FORECAST_TRACKING_SQL),
+]
 T0 = dt.datetime(2024, 1, 1, 14, 0)
 
 
@@ -27,8 +33,9 @@ def _races(spark, n=1):
          "start_time": T0 + dt.timedelta(days=k)} for k in range(1, n + 1)])
 
 
-def test_pit_losses_match_sql(spark, duck, sf_dir):
-    assert_frames_match(pits.pit_stop_loss(spark, sf_dir), duck, pits.PIT_STOP_LOSS_SQL)
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, duck, sf_dir, job, sql):
+    assert_frames_match(job(spark, sf_dir), duck, sql)
 
 
 def test_pit_loss_hand_case(spark):
@@ -51,11 +58,6 @@ def test_pit_loss_hand_case(spark):
     assert got["9"].stops == 0 and got["9"].constructor is None and got["9"].team_lost_s is None
 
 
-def test_position_changes_match_sql(spark, duck, sf_dir):
-    assert_frames_match(overtakes.position_changes_from_feed(spark, sf_dir), duck,
-                        overtakes.POSITION_CHANGES_SQL)
-
-
 def test_position_changes_hand_case(spark):
     # Made-up feed: places 5, 3, 4, then a stop, which hides the fall to 9.
     places = [(5, False), (3, False), (4, False), (8, True), (9, False)]
@@ -93,11 +95,6 @@ def test_update_features_are_whole(spark, sf_dir):
     assert rows.count() == keys > 0 and gaps.count() == 0
 
 
-def test_tracking_matches_sql(spark, duck, sf_dir):
-    assert_frames_match(feed.live_forecast_tracking(spark, sf_dir), duck,
-                        overtakes.LIVE_FORECAST_TRACKING_SQL)
-
-
 def test_tracking_ignores_order_of_arrival(spark, duck, sf_dir):
     """Feed rows and polls land in two mixed parts, with a restart between."""
     base = tempfile.mkdtemp(prefix="tracking-")
