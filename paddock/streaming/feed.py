@@ -77,6 +77,19 @@ def live_session_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- capture ---------------------------------------------------------------
 
+def rows_to_try(spark: SparkSession, batch: DataFrame, batch_id: int, status: DataFrame,
+                waiting: str) -> DataFrame:
+    """A micro-batch's feed rows and those that earlier ones left waiting for
+    their poll. Rows whose poll has not landed yet wait on at ``waiting``."""
+    rows = batch.select(*FEED_COLUMNS)
+    before = f"{waiting}/batch={batch_id - 1}"
+    if path_exists(spark, before):
+        rows = rows.unionByName(spark.read.schema(SCHEMAS["live_timing"]).parquet(before))
+    (rows.join(status.select("poll_id"), "poll_id", "left_anti").distinct()
+     .write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}"))
+    return rows
+
+
 def capture_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_dir: str,
                   out: str, waiting: str) -> None:
     """Add a micro-batch's feed rows of live polls to the capture at ``out``.
@@ -87,13 +100,7 @@ def capture_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_d
     found at any distance. A replayed batch rewrites its own folders.
     """
     status = read_table(spark, tables_dir, "session_status")
-    rows = batch.select(*FEED_COLUMNS)
-    before = f"{waiting}/batch={batch_id - 1}"
-    if path_exists(spark, before):
-        rows = rows.unionByName(spark.read.schema(SCHEMAS["live_timing"]).parquet(before))
-    rows = rows.distinct()
-    (rows.join(status.select("poll_id"), "poll_id", "left_anti")
-     .write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}"))
+    rows = rows_to_try(spark, batch, batch_id, status, waiting).distinct()
     new = captured_rows(rows, status).select(*CAPTURE_COLUMNS)
     if path_exists(spark, out):
         schema = T.StructType([*new.schema.fields, T.StructField("batch", T.LongType())])
@@ -173,13 +180,25 @@ def merge_board(spark: SparkSession, batch: DataFrame, board: str) -> None:
      .partitionBy("bucket").parquet(board))
 
 
+def board_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_dir: str,
+                board: str, waiting: str) -> None:
+    """Bring a micro-batch's feed rows of live polls onto the board. The polls
+    are read anew each time, and rows whose poll has not landed yet are tried
+    again with the next batch."""
+    status = read_table(spark, tables_dir, "session_status")
+    rows = rows_to_try(spark, batch.filter("feed is not null").select("feed.*"), batch_id, status,
+                       waiting)
+    merge_board(spark, board_updates(rows, status), board)
+
+
 def start_board(spark: SparkSession, tables_dir: str, board: str, checkpoint: str,
                 max_files: int | None = None):
-    status = read_table(spark, tables_dir, "session_status")
-    updates = board_updates(read_stream(spark, tables_dir, "live_timing", max_files), status)
-    return (updates.writeStream.outputMode("append")
-            .foreachBatch(lambda df, _id: merge_board(spark, df, board))
-            .option("checkpointLocation", checkpoint))
+    """Keep the board up to date. Landed polls start a micro-batch too, so
+    rows that wait for them don't depend on further feed rows."""
+    return (_feed_and_polls(spark, tables_dir, max_files)
+            .writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, batch_id: board_batch(
+                spark, df, batch_id, tables_dir, board, f"{checkpoint}/waiting")))
 
 
 def live_position_board(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,12 +127,30 @@ def test_streams_lose_nothing_out_of_order(spark, sf_dir):
             part.coalesce(1).write.mode("append").parquet(os.path.join(tables, f"{name}.parquet"))
         feed._run(feed.start_capture(spark, tables, out["capture"], base + "/c1"), base + "/c1")
         feed._run(feed.start_switches(spark, tables, out["switches"], base + "/c2"), base + "/c2")
+        feed._run(feed.start_board(spark, tables, out["board"], base + "/c3"), base + "/c3")
     got = spark.read.parquet(out["capture"]).select(*live.CAPTURE_COLUMNS)
     want = live.live_timing_rows(t.live_timing, t.session_status)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
     assert _rows(feed.read_switches(spark, out["switches"]), feed.SWITCH_COLUMNS) == _rows(
         feed.switches_batch(t.session_status, t.meetings), feed.SWITCH_COLUMNS)
     updates = feed.board_updates(t.live_timing, t.session_status)
+    want = _rows(feed._latest(updates), feed.BOARD_COLUMNS)
+    assert _rows(spark.read.parquet(out["board"]), feed.BOARD_COLUMNS) == want
+    merged = os.path.join(base, "merged")
     for part in (updates.limit(0), updates):
-        feed.merge_board(spark, part, out["board"])
-    assert spark.read.parquet(out["board"]).count() == feed._latest(updates).count()
+        feed.merge_board(spark, part, merged)
+    assert _rows(spark.read.parquet(merged), feed.BOARD_COLUMNS) == want
+
+
+def test_board_takes_polls_that_land_after_the_last_feed_row(spark, sf_dir):
+    from pyspark.sql import functions as F
+    base = tempfile.mkdtemp(prefix="late-polls-")
+    tables, board = os.path.join(base, "tables"), os.path.join(base, "board")
+    t = Tables(spark, sf_dir)
+    t.live_timing.write.parquet(os.path.join(tables, "live_timing.parquet"))
+    early = F.pmod(F.xxhash64("poll_id"), F.lit(3)) == 0
+    for part in (t.session_status.filter(early), t.session_status.filter(~early)):
+        part.write.mode("append").parquet(os.path.join(tables, "session_status.parquet"))
+        feed._run(feed.start_board(spark, tables, board, base + "/ckpt"), base + "/ckpt")
+    want = feed._latest(feed.board_updates(t.live_timing, t.session_status))
+    assert _rows(spark.read.parquet(board), feed.BOARD_COLUMNS) == _rows(want, feed.BOARD_COLUMNS)
