@@ -76,8 +76,16 @@ def threads(messages: DataFrame) -> DataFrame:
     """All root-to-leaf paths, as rows (tree_id, leaf, node, height).
 
     ``messages`` has tree_id, node and parent (null for a root), with node
-    unique in its tree. ``height`` counts from 0 at the leaf upwards.
+    unique in its tree. Messages with a null tree_id form one tree.
+    ``height`` counts from 0 at the leaf upwards.
     """
+    return _paths(messages.withColumn("tree_id", F.struct("tree_id"))).withColumn(
+        "tree_id", F.col("tree_id.tree_id"))
+
+
+def _paths(messages: DataFrame) -> DataFrame:
+    """``threads`` of messages whose tree_id is wrapped in a struct: joins
+    find equal structs also where the value inside is null."""
     jumps = land(messages.select("tree_id", "node", F.col("parent").alias("up")))
     inner = jumps.select("tree_id", F.col("up").alias("node")).distinct()
     paths = land(jumps.join(inner, ["tree_id", "node"], "left_anti")
@@ -99,13 +107,15 @@ def format_chats(messages: DataFrame, best: int = 1) -> DataFrame:
 
     ``messages`` has tree_id, node, parent, role, text and score. A thread's
     score is the sum over its messages; ties go to the smaller leaf. Null
-    roles, texts and scores count as empty and 0. Returns tree_id, leaf, the
-    formatted text and ``learn``, the spans of it to train on.
+    roles, texts and scores count as empty and 0, and messages with a null
+    tree_id form one tree. Returns tree_id, leaf, the formatted text and
+    ``learn``, the spans of it to train on.
     """
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))
     scored = messages.select("tree_id", "node", F.coalesce("role", F.lit("")).alias("role"),
                              F.coalesce("text", F.lit("")).alias("text"),
                              F.coalesce("score", F.lit(0.0)).alias("score"))
-    paths = threads(messages)
+    paths = _paths(messages)
     ranks = Window.partitionBy("tree_id").orderBy(F.desc("total"), "leaf")
     chosen = (paths.join(scored.select("tree_id", "node", "score"), ["tree_id", "node"])
               .groupBy("tree_id", "leaf").agg(F.sum("score").alias("total"))
@@ -113,7 +123,8 @@ def format_chats(messages: DataFrame, best: int = 1) -> DataFrame:
     turns = (paths.join(chosen.select("tree_id", "leaf"), ["tree_id", "leaf"])
              .join(scored, ["tree_id", "node"])
              .groupBy("tree_id", "leaf").agg(F.array_sort(F.collect_list(
-                 F.struct((-F.col("height")).alias("at"), "role", "text"))).alias("turns")))
+                 F.struct((-F.col("height")).alias("at"), "role", "text"))).alias("turns"))
+             .withColumn("tree_id", F.col("tree_id.tree_id")))
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         done = [format_turns([(t["role"], t["text"]) for t in row.as_py()])
@@ -130,7 +141,8 @@ def format_chats(messages: DataFrame, best: int = 1) -> DataFrame:
 def reply_chains(turns: DataFrame) -> DataFrame:
     """Plain conversations (conv_id, turn, role, text) as reply trees in which
     each row answers the one before it. Rows with the same turn follow each
-    other in order of role and text."""
+    other in order of role and text. Rows with a null conv_id are one
+    conversation."""
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     node = F.row_number().over(order).cast("long")
     return turns.select(F.col("conv_id").alias("tree_id"), node.alias("node"), "role", "text",

@@ -57,6 +57,18 @@ def test_repeated_and_null_turns(spark):
     assert chat.chat_digests(chat.format_chats(chat.reply_chains(frame.limit(0)))).count() == 0
 
 
+def test_messages_without_a_conversation_id_are_one_conversation(spark):
+    rows = [(None, 0, "user", "hi"), (None, 1, "assistant", "yes"), (0, 0, "user", "other")]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    trees = chat.reply_chains(frame)
+    got = {r.tree_id: chat.read_turns(r.formatted) for r in chat.format_chats(trees).collect()}
+    assert got == {None: [("user", "hi"), ("assistant", "yes")], 0: [("user", "other")]}
+    assert sorted((r.tree_id is None, r.node) for r in chat.threads(trees).collect()) == [
+        (False, 1), (True, 1), (True, 2)]
+    digests = chat.chat_digests(chat.format_chats(trees)).collect()
+    assert {r.conv_id: r.n_turns for r in digests} == {None: 2, 0: 1}
+
+
 def test_packing_is_whole_and_without_conflicts(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice([0, 1, 5, 30, 99, 100, 101, 250]), rng.choice(["hot", "hot", "b", None]),
