@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.shared import land, read_corpus
+from paddock.llm.shared import land, read_corpus, with_row_key
 
 BLOCK_BYTES = 4096
 
@@ -28,7 +28,8 @@ EXACT_COPIES_SQL = """
 SELECT doc_id,
        max(doc_id) OVER same AS keep_id,
        count(*) OVER same AS group_size,
-       doc_id = max(doc_id) OVER same AS kept,
+       row_number() OVER (PARTITION BY coalesce(text, '')
+                          ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
        sha256(coalesce(text, '')) AS text_sha256
 FROM documents
 WINDOW same AS (PARTITION BY coalesce(text, ''))
@@ -103,30 +104,44 @@ def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES,
     return done
 
 
+def copy_groups(rows: DataFrame, block_bytes: int = BLOCK_BYTES,
+                mark: Column | None = None) -> DataFrame:
+    """``exact_copies`` of rows that have a ``row_key``, which is returned too."""
+    names = text_names(rows.select(F.col("row_key").alias("doc_id"), "text"), block_bytes, mark)
+    named = land(names.withColumnRenamed("doc_id", "row_key")
+                 .join(rows.select("row_key", "doc_id"), "row_key"))
+    groups = named.groupBy("rounds", "name").agg(
+        F.max(F.struct("doc_id", "row_key")).alias("keep"), F.count("*").alias("group_size"))
+    return named.join(groups, ["rounds", "name"]).select(
+        "row_key", "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
+        (F.col("row_key") == F.col("keep.row_key")).alias("kept"))
+
+
 def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES,
                  mark: Column | None = None) -> DataFrame:
     """Group identical texts and keep the largest doc_id of each group.
 
     Returns one row per document: doc_id, keep_id, group_size, kept. Texts
-    are compared without any change; a null text equals an empty one. Extra
-    columns of ``docs`` are ignored, and an empty table gives no rows.
+    are compared without any change; a null text equals an empty one. Exactly
+    one row of each group is kept, also where rows repeat a doc_id; one
+    without a doc_id only if the whole group has none. Extra columns of
+    ``docs`` are ignored, and an empty table gives no rows.
     """
-    names = land(text_names(docs.select("doc_id", "text"), block_bytes, mark))
-    groups = names.groupBy("rounds", "name").agg(F.max("doc_id").alias("keep_id"),
-                                                 F.count("*").alias("group_size"))
-    return names.join(groups, ["rounds", "name"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"))
+    return copy_groups(with_row_key(docs.select("doc_id", "text")), block_bytes,
+                       mark).drop("row_key")
 
 
 def exact_copies_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays, its group's size and the
     SHA-256 digest of its text."""
-    docs = read_corpus(spark, folder, "documents")
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return exact_copies(docs).join(digests, "doc_id")
+    rows = with_row_key(read_corpus(spark, folder, "documents").select("doc_id", "text"))
+    digests = rows.select("row_key",
+                          F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    return copy_groups(rows).join(digests, "row_key").drop("row_key")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text another row repeats."""
-    kept = exact_copies(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = with_row_key(docs)
+    kept = copy_groups(rows).filter("kept").select("row_key")
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)

@@ -79,7 +79,7 @@ def pack_group(rows: pd.DataFrame, capacity: int, per_source: int) -> pd.DataFra
     """Pack one group. Full-size pieces of long documents fill bins of their
     own; the rest of each document and its end mark are placed best-fit."""
     rows = rows.assign(rest=rows["length"] % capacity + 1)
-    rows = rows.sort_values(["rest", "doc_id"], ascending=[False, True])
+    rows = rows.sort_values(["rest", "order"], ascending=[False, True])
     source = pd.factorize(rows["source"], use_na_sentinel=False)[0]
     # A cluster with one row in the group cannot conflict and needs no bit.
     repeated = rows["cluster"].duplicated(keep=False) & rows["cluster"].notna()
@@ -99,7 +99,7 @@ def pack_group(rows: pd.DataFrame, capacity: int, per_source: int) -> pd.DataFra
 
 
 def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE,
-         group_rows: int = GROUP_ROWS) -> DataFrame:
+         group_rows: int = GROUP_ROWS, key: str = "doc_id") -> DataFrame:
     """Assign every piece of every document to a bin.
 
     ``docs`` has doc_id, length, source and cluster (null: no known copies).
@@ -107,7 +107,8 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE
     ``capacity``; each document also takes one unit for its end mark, so an
     empty one still has a place. Returns one row per piece: doc_id, piece,
     start and length within the document, bin_id, position within the bin and
-    the bin's room_left.
+    the bin's room_left. Where doc_id can be null or repeated, ``key`` names a
+    column that tells the rows apart; it is returned in place of doc_id.
     """
     ship_package(docs.sparkSession)
     groups = docs.count() // group_rows + 1
@@ -117,27 +118,29 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE
         packed["bin_id"] += int(key[0]) << 32
         return packed
 
-    return (docs.select("doc_id", F.coalesce("length", F.lit(0)).cast("long").alias("length"),
-                        "source", "cluster")
-            .withColumn("_group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    return (docs.select(F.col(key).alias("doc_id"), "source", "cluster",
+                        F.coalesce("length", F.lit(0)).cast("long").alias("length"),
+                        F.coalesce("doc_id", "cluster", F.lit(0)).alias("order"))
+            .withColumn("_group", F.pmod(F.xxhash64("order"), F.lit(groups)))
             .groupBy("_group").applyInPandas(run, _OUT))
 
 
 def text_lengths(docs: DataFrame) -> DataFrame:
     """Documents as ``pack`` takes them: lengths in characters, and equal
     texts as one cluster."""
-    return docs.select("doc_id", F.length("text").alias("length"), "source",
-                       F.xxhash64("text").alias("cluster"))
+    return docs.withColumns({"length": F.length("text"), "cluster": F.xxhash64("text")}).drop("text")
 
 
 def packed_texts(docs: DataFrame, packed: DataFrame, capacity: int = CAPACITY,
-                 end_mark: str = "\x1e") -> DataFrame:
+                 end_mark: str = "\x1e", key: str = "doc_id") -> DataFrame:
     """One row per bin: bin_id, doc_ids in order, and the joined text, in
-    which ``end_mark`` follows every finished document."""
+    which ``end_mark`` follows every finished document. ``key`` is the column
+    of ``docs`` that ``pack`` was given."""
     text = F.coalesce("text", F.lit(""))
     part = F.concat(F.substring(text, F.col("start").cast("int") + 1, F.col("length").cast("int")),
                     F.when(F.col("length") < capacity, end_mark).otherwise(""))
-    parts = packed.join(docs.select("doc_id", "text"), "doc_id").select(
+    texts = docs.select(F.col(key).alias("_key"), "doc_id", "text")
+    parts = packed.withColumnRenamed("doc_id", "_key").join(texts, "_key").select(
         "bin_id", F.struct("position", "doc_id", part.alias("part")).alias("p"))
     return parts.groupBy("bin_id").agg(F.array_sort(F.collect_list("p")).alias("p")).select(
         "bin_id", F.col("p.doc_id").alias("doc_ids"), F.concat_ws("", "p.part").alias("text"))

@@ -174,16 +174,20 @@ def fit(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> np.ndarray:
     return fit_scorer(x, labels.posterior(np.array(sample["votes"].tolist())))
 
 
+def score_texts(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """Probability of each text that it is good. Null texts count as empty."""
+    texts = [t.as_py() or "" for t in texts]
+    sums = np.array([features(t, measures(t)) @ weights[:-1] + weights[-1] for t in texts])
+    return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+
+
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """(doc_id, score, predicted): probability that the whole text is good,
     and 1 where it is 0.5 or more. Null texts count as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        terms = shared.value
-        texts = [t.as_py() or "" for t in batch.column(1)]
-        sums = np.array([features(t, measures(t)) @ terms[:-1] + terms[-1] for t in texts])
-        scores = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+        scores = score_texts(batch.column(1), shared.value)
         return pa.RecordBatch.from_arrays(
             [batch.column(0).cast(pa.int64()), pa.array(scores),
              pa.array((scores >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
@@ -199,6 +203,11 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_poor(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents rated poor by a scorer fitted on them."""
-    good = score(docs, fit(docs)).filter("predicted = 1").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi")
+    """``docs`` without the documents rated poor by a scorer fitted on them.
+    Each row is judged by its text alone, whatever its doc_id."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs))
+
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(score_texts(batch.column("text"), shared.value) >= 0.5))
+
+    return map_batches(docs, step, docs.schema)

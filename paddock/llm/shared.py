@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paddock.session import ship_package, work_dir
 
@@ -28,8 +29,14 @@ def land(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df``, written once, with a number ``row_key`` for every row. Unlike
+    an id from the data, it is never null or repeated."""
+    return land(df.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-                schema: str) -> DataFrame:
+                schema: str | StructType) -> DataFrame:
     """Apply ``step`` to every Arrow batch of ``df``; batches without rows
     are skipped."""
     ship_package(df.sparkSession)

@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.shared import connected_components, land, map_batches, read_corpus
+from paddock.llm.shared import (connected_components, land, map_batches, read_corpus,
+                                with_row_key)
 
 HASH_SEED = 42
 BYTES_AT_ONCE = 1 << 20
@@ -123,7 +124,13 @@ def near_copies_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document, the one with the smallest doc_id, left of
-    each group of near copies."""
-    kept = near_copies(docs, shingle_words, max_bits).filter("doc_id = component_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    """``docs`` with one row, the one with the smallest doc_id, left of each
+    group of near copies. A row without a doc_id stays only if its whole group
+    has none."""
+    rows = with_row_key(docs)
+    groups = near_copies(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle_words,
+                         max_bits).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key"))
+    kept = (groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id")
+            .agg(first.alias("first")).select("first.row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)

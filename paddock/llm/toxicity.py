@@ -218,6 +218,9 @@ def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` without the documents that score 0.5 or more."""
-    clean = score(docs, model).filter("predicted = 0").select("doc_id")
-    return docs.join(clean, "doc_id", "left_semi")
+    """``docs`` without the documents that score 0.5 or more. Each row is
+    judged by its text alone, whatever its doc_id."""
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array([model.score(t.as_py()) < 0.5 for t in batch.column("text")]))
+
+    return map_batches(docs, step, docs.schema)
