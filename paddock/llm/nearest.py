@@ -291,8 +291,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                                 for side in (sizes, visits))
 
     def cut(side: DataFrame, own: Column, other: Column, names: list[str]) -> DataFrame:
+        # Both sides need keys of one type, or equal keys are sent to different tasks.
         part = F.col("part")
-        return (side.withColumn(names[0], F.pmod(F.xxhash64("vec_id"), F.get(own, part)))
+        return (side.withColumn(names[0], F.pmod(F.xxhash64("vec_id"), F.get(own, part)).cast("int"))
                 .withColumn(names[1], F.explode(F.sequence(F.lit(0), F.get(other, part) - 1))))
 
     candidates = cut(index, index_tiles, query_tiles, ["block", "turn"])

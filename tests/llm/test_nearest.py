@@ -70,6 +70,14 @@ def test_recall_on_clustered_vectors(spark):
     assert all(len(found[q]) == 20 for q in asked)
 
 
+def test_equal_keys_meet_in_every_part(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, x.tolist()) for i, x in enumerate(rng.standard_normal((3000, 12)))]
+    asked = list(range(0, 3000, 100))
+    want, found = brute_force(rows, asked, 20), run(spark, rows, asked, 20)
+    assert np.mean([len(set(want[q]) & set(found[q])) / 20 for q in asked]) >= 0.9
+
+
 def test_parts_are_balanced_and_keep_neighbours_together():
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((8, 12))
