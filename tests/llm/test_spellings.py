@@ -1,6 +1,6 @@
-"""Spelling variants against comparing all pairs of words."""
+"""Spelling variants against an index of all edits in plain Python."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -8,21 +8,26 @@ import pytest
 from paddock.llm import spellings as s
 
 
-def one_edit(a, b):
-    if abs(len(a) - len(b)) > 1 or a == b:
-        return False
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) == 1
-    short, long = sorted((a, b), key=len)
-    return any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+def neighbours(counts):
+    """For each word, the others one edit apart."""
+    near, holes = defaultdict(set), defaultdict(set)
+    for w in counts:
+        for i in range(len(w)):
+            holes[i, w[:i], w[i + 1:]].add(w)
+            if w[:i] + w[i + 1:] in counts:
+                near[w].add(w[:i] + w[i + 1:])
+                near[w[:i] + w[i + 1:]].add(w)
+    for same in holes.values():
+        for w in same:
+            near[w] |= same - {w}
+    return near
 
 
 def brute_force(words):
     counts = {w: n for w, n in Counter(words).items() if w and len(w) >= 5 and n >= 3}
-    near = {w: [v for v in counts if one_edit(w, v)] for w in counts}
-    form = {}
-    for w, others in near.items():
-        best = min(others, key=lambda v: (-counts[v], v), default=None)
+    near, form = neighbours(counts), {}
+    for w in counts:
+        best = min(near[w], key=lambda v: (-counts[v], v), default=None)
         form[w] = best if best and counts[best] >= 2 * counts[w] else None
     out = []
     for w in counts:
@@ -48,7 +53,7 @@ def made_up_words(rng, letters):
 
 
 @pytest.mark.parametrize("letters", ["abc", "aeißÿ日😀"])
-def test_equals_comparing_all_pairs(spark, monkeypatch, letters):
+def test_equals_index_of_all_edits(spark, monkeypatch, letters):
     words = made_up_words(np.random.default_rng(len(letters)), list(letters))
     words += [None, "", "x"] * 5 + ["z" * 3000] * 8 + ["z" * 2999] * 4 + ["z" * 1500 + "y" + "z" * 1499] * 3
     table = spark.createDataFrame([(w, 1) for w in words], "word string, n int")
