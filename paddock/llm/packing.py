@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.shared import read_corpus
+from paddock.llm.shared import land, read_corpus, with_place
 from paddock.session import ship_package
 
 CAPACITY = 16_384
@@ -121,7 +121,7 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE
     return (docs.select(F.col(key).alias("doc_id"), "source", "cluster",
                         F.coalesce("length", F.lit(0)).cast("long").alias("length"),
                         F.coalesce("doc_id", "cluster", F.lit(0)).alias("order"))
-            .withColumn("_group", F.pmod(F.xxhash64("order"), F.lit(groups)))
+            .withColumn("_group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
             .groupBy("_group").applyInPandas(run, _OUT))
 
 
@@ -132,18 +132,31 @@ def text_lengths(docs: DataFrame) -> DataFrame:
 
 
 def packed_texts(docs: DataFrame, packed: DataFrame, capacity: int = CAPACITY,
-                 end_mark: str = "\x1e", key: str = "doc_id") -> DataFrame:
+                 end_mark: str = "\x1e", key: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per bin: bin_id, doc_ids in order, and the joined text, in
-    which ``end_mark`` follows every finished document. ``key`` is the column
-    of ``docs`` that ``pack`` was given."""
-    text = F.coalesce("text", F.lit(""))
-    part = F.concat(F.substring(text, F.col("start").cast("int") + 1, F.col("length").cast("int")),
+    which ``end_mark`` follows every finished document. ``key`` names the
+    columns that tell the rows of both tables apart."""
+    # Each text is cut once, from start to end, however many pieces it has.
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{capacity}}}"), F.lit(0))
+    cut = docs.select(*key, F.posexplode(pieces).alias("piece", "part"))
+    part = F.concat(F.coalesce("part", F.lit("")),
                     F.when(F.col("length") < capacity, end_mark).otherwise(""))
-    texts = docs.select(F.col(key).alias("_key"), "doc_id", "text")
-    parts = packed.withColumnRenamed("doc_id", "_key").join(texts, "_key").select(
-        "bin_id", F.struct("position", "doc_id", part.alias("part")).alias("p"))
-    return parts.groupBy("bin_id").agg(F.array_sort(F.collect_list("p")).alias("p")).select(
-        "bin_id", F.col("p.doc_id").alias("doc_ids"), F.concat_ws("", "p.part").alias("text"))
+    return (packed.join(cut, [*key, "piece"], "left")
+            .groupBy("bin_id").agg(F.array_sort(F.collect_list(
+                F.struct("position", "doc_id", part.alias("part")))).alias("p"))
+            .select("bin_id", F.col("p.doc_id").alias("doc_ids"),
+                    F.concat_ws("", "p.part").alias("text")))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Whole ``docs`` as sequences of ``CAPACITY`` characters: bin_id, doc_ids
+    and text. Null or repeated ids are kept; null texts are empty."""
+    rows = with_place(docs.select("doc_id", "source", "text"))
+    place = ("file_", "row_")
+    lengths = land(text_lengths(rows).withColumn("number", F.monotonically_increasing_id()))
+    packed = pack(lengths, key="number").withColumnRenamed("doc_id", "number")
+    named = land(packed.join(lengths.select("number", "doc_id", *place), "number"))
+    return packed_texts(rows.select(*place, "text"), named, key=place)
 
 
 def packing_report(spark: SparkSession, folder: str) -> DataFrame:

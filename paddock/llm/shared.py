@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,6 +36,17 @@ def with_row_key(df: DataFrame) -> DataFrame:
     return land(df.withColumn("row_key", F.monotonically_increasing_id()))
 
 
+def with_place(df: DataFrame) -> DataFrame:
+    """``df`` with the file and line that each row is stored at, as columns
+    ``file_`` and ``row_``. They tell rows apart without another copy of the
+    table. One is written only if ``df`` is not read straight from files."""
+    stored = {"file_": F.col("_metadata.file_path"), "row_": F.col("_metadata.row_index")}
+    try:
+        return df.withColumns(stored)
+    except AnalysisException:
+        return land(df).withColumns(stored)
+
+
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch | None],
                 schema: str | StructType) -> DataFrame:
     """Apply ``step`` to every Arrow batch of ``df``; batches without rows

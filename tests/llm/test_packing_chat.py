@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from paddock.llm import chat, packing
 
 TRICKY = ["", "\\", "\\\\", "</turn>", "\\</turn>", "\\\\</turn>\\", "<turn user>", "a\\b<turn",
@@ -115,3 +117,22 @@ def test_packed_texts_hold_every_document(spark):
     joined = "".join(sorted("".join(r.text for r in got)))
     assert joined == "".join(sorted("".join((t or "") + "|" for _, t, _ in texts)))
     assert all(len(r.text) <= 10 for r in got)
+
+
+def test_documents_without_ids_and_very_long_ones(spark):
+    texts = [(None, "same", "s")] * 30 + [(1, "twice", "s")] * 2 + [(2, "é\n" * 200_000, None), (3, None, "s")]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    got = packing.pack_documents(frame).collect()
+    joined = "".join(r.text for r in got)
+    assert len(joined) == sum(len(t or "") + 1 for _, t, _ in texts)
+    assert joined.count("same\x1e") == 30 and joined.count("twice\x1e") == 2
+    assert sum(r.text.count("é") for r in got) == 200_000
+    assert packing.pack_documents(frame.limit(0)).collect() == []
+
+
+def test_equal_texts_without_ids_are_spread(spark):
+    frame = spark.createDataFrame([(None, "same", "s")] * 2000, "doc_id long, text string, source string")
+    rows = packing.text_lengths(frame).withColumn("number", F.monotonically_increasing_id())
+    bins = packing.pack(rows, group_rows=500, key="number")
+    sizes = [r["count"] for r in bins.groupBy(F.shiftright("bin_id", 32)).count().collect()]
+    assert len(sizes) > 3 and max(sizes) < 700
