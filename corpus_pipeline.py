@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.llm import exact_copies, packing, quality, simhash, toxicity
-from paddock.llm.shared import land, read_corpus, with_row_key
+from paddock.llm.shared import land, read_corpus
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sequences of 16,384 characters: bin_id, doc_ids and the joined text."""
-    rows = with_row_key(docs)
-    packed = land(packing.pack(packing.text_lengths(rows), key="row_key"))
-    return packing.packed_texts(rows, packed, key="row_key")
+    return packing.pack_documents(docs)
 
 
 STAGES = [
