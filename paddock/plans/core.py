@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import stable_hash
 from paddock.models import network, store
-from paddock.models.trees import JOB_TREES, fit_regressor, fit_together, impute, tree_scores
+from paddock.models.trees import TreeModel, fit_regressor, fit_together, impute, tree_scores
 from paddock.operators.history import previous_races, previous_season, race_calendar
 from paddock.operators.labels import race_grid
 from paddock.operators.laps import clean_laps, summarize_core
 from paddock.plans.hybrid import fit_scaler, qualifiers, scale
-from paddock.sources.outputs import output_path, publish, write_forecast, write_scored_races
+from paddock.sources.outputs import output_path, publish, write_forecast
 from paddock.sources.tables import Tables
 
 CORE_FEATURES = ["grid_position", "hist_avg_lap_time", "hist_pit_stops", "hist_stints"]
@@ -67,7 +67,7 @@ def _model_input(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hist_avg_lap_time", F.col("_hist_filled"))
 
 
-def fit_core(spark: SparkSession, rows: DataFrame, trees: int = JOB_TREES) -> dict:
+def fit_core(spark: SparkSession, rows: DataFrame) -> dict:
     """Fit and store the core trees and network with scaler and training means."""
     data = _model_input(rows).persist()
     means = {c: float(v) for c, v in
@@ -75,14 +75,13 @@ def fit_core(spark: SparkSession, rows: DataFrame, trees: int = JOB_TREES) -> di
     scaler = fit_scaler(data, CORE_FEATURES)
     scaled = scale(data, scaler).persist()
     tree_model, (params, history) = fit_together(
-        lambda: fit_regressor(scaled, CORE_FEATURES, "label", trees=trees),
+        lambda: fit_regressor(scaled, CORE_FEATURES, "label"),
         lambda: network.fit_distributed(scaled, CORE_FEATURES, "label", "row_id",
                                         epochs=CORE_EPOCHS, dropout=0.0, loss="mae"))
     payload = {"weights": params.tolist(), "scaler": scaler, "means": means,
                "features": CORE_FEATURES, "loss_per_epoch": history,
-               "network_weight": NETWORK_WEIGHT}
-    version = store.save(spark, store.default_root(spark), "core", payload,
-                         mllib_model=tree_model)
+               "network_weight": NETWORK_WEIGHT, "trees": tree_model.to_dict()}
+    version = store.save(spark, store.default_root(spark), "core", payload)
     scaled.unpersist()
     data.unpersist()
     return {"version": version, "scaler": scaler, "params": params, "trees": tree_model,
@@ -114,14 +113,13 @@ def core_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_core(spark: SparkSession, version: int | None = None) -> dict | None:
-    from pyspark.ml import PipelineModel
     found = store.load(spark, store.default_root(spark), "core", version)
     if found is None:
         return None
-    v, payload, mllib = found
+    v, payload = found
     return {"version": v, "scaler": {k: tuple(x) for k, x in payload["scaler"].items()},
             "params": np.asarray(payload["weights"], float), "means": payload["means"],
-            "trees": PipelineModel.load(mllib)}
+            "trees": TreeModel(**payload["trees"])}
 
 
 def scoring_rows(t: Tables) -> DataFrame:
@@ -153,5 +151,6 @@ def batch_scoring(spark: SparkSession, tables_dir: str, version: int | None = No
     if fit is None:
         fit_core(spark, core_features(t).persist())
         fit = load_core(spark)
-    return publish(score_with(scoring_rows(t), fit), write_scored_races,
-                   output_path(spark, tables_dir, "batch_scoring"), "score")
+    return publish(score_with(scoring_rows(t), fit), write_forecast,
+                   race_calendar(t.sessions, t.meetings),
+                   output_path(spark, tables_dir, "batch_scoring"))

@@ -1,11 +1,16 @@
+import os
+import tempfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from paddock.models import network, store
 from paddock.models.boosting import Booster
+from paddock.models.trees import fit_together, impute, tree_scores
 from paddock.plans import circuit, classify, core, updates
 from paddock.sources.tables import Tables
+from tests.conftest import DATA_ROOT
 
 
 def test_network_gradient_matches_finite_differences():
@@ -112,11 +117,9 @@ def test_gbt_regressor_beats_mean_and_reloads(spark, sf_dir):
         F.avg(F.abs(F.col("final_position") - F.lit(r.m)))).first()[0]
     assert r.mae < base
     model = classify.load_regressor(spark)
-    from paddock.models.trees import impute
-    _, payload, _ = store.load(spark, store.default_root(spark), "position_regressor")
+    _, payload = store.load(spark, store.default_root(spark), "position_regressor")
     rows = impute(circuit.labelled_table(Tables(spark, sf_dir)), payload["means"])
-    again = model.transform(rows).select("session_key", "driver_number",
-                                         F.col("_tree").alias("again"))
+    again = tree_scores(model, rows, "again").select("session_key", "driver_number", "again")
     diff = scored.join(again, ["session_key", "driver_number"]).agg(
         F.max(F.abs(F.col("score") - F.col("again")))).first()[0]
     assert diff < 1e-9
@@ -160,8 +163,6 @@ def test_warm_network_update_lowers_squared_error_and_repeats(spark, sf_dir):
 
 def test_update_log_runs_once(spark, sf_dir):
     t = Tables(spark, sf_dir)
-    import os
-    import tempfile
     log = os.path.join(tempfile.mkdtemp(prefix="log-"), "log")
     first = updates.update_after_races(spark, t, log).collect()
     assert first and {r.model_type for r in first} == {"xgb", "nn"}
@@ -169,3 +170,23 @@ def test_update_log_runs_once(spark, sf_dir):
         assert r.mae_after <= 1.1 * r.mae_before
     assert updates.update_after_races(spark, t, log).count() == 0
     assert updates.read_log(spark, log).count() == len(first)
+
+
+def test_writers_at_the_same_time_get_versions_of_their_own(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    writes = [lambda i=i: store.save(spark, root, "shared", {"writer": i}) for i in range(6)]
+    got = fit_together(*writes)
+    assert sorted(got) == store.versions(spark, root, "shared") == list(range(1, 7))
+    assert [store.load(spark, root, "shared", v)[1]["writer"] for v in got] == list(range(6))
+    # A claimed version that was never written does not count, and its number is not used again.
+    assert store.claim(spark, root, "shared") == 7
+    assert store.latest(spark, root, "shared") == 6
+    assert store.save(spark, root, "shared", {}) == 8
+
+
+def test_classifier_beats_the_most_frequent_position(spark):
+    folder = os.path.join(DATA_ROOT, "sf0.1")
+    report = classify.position_classifier(spark, folder).first()
+    split = classify.stratified_holdout(spark, folder).filter("split = 'test'")
+    common = split.groupBy("final_position").count().agg(F.max("count")).first()[0]
+    assert report.accuracy > common / report.test_rows
