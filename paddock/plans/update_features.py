@@ -52,15 +52,21 @@ def driver_form(results: DataFrame, sessions: DataFrame, meetings: DataFrame,
         F.avg("position").over(before) - newest, F.lit(0.0)).alias("driver_form_boost"))
 
 
-def update_features(t: Tables) -> DataFrame:
-    """One row per forecast car with a current finishing position."""
+def venue_features(t: Tables) -> DataFrame:
+    """Hybrid feature rows, with the attributes of the circuit that the event
+    is named after."""
     venue = (t.sessions.select("session_key", "meeting_key")
              .join(attribute_match(t.meetings, t.circuits), "meeting_key")
              .select("session_key", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
                                       for c in VENUE]))
+    return hybrid_features(t).drop(*VENUE).join(venue, "session_key")
+
+
+def update_features(t: Tables) -> DataFrame:
+    """One row per forecast car with a current finishing position."""
     finish = race_finishes(t.results, t.sessions).join(
         driver_form(t.results, t.sessions, t.meetings), ["session_key", "driver_id"])
-    return (hybrid_features(t).drop(*VENUE).join(venue, "session_key")
+    return (venue_features(t)
             .join(finish, ["session_key", "driver_number"])
             .select("session_key", "driver_number", *UPDATE_FEATURES, "position"))
 
