@@ -74,19 +74,23 @@ class Forecaster:
 
 
 def _replay(rows: pd.DataFrame, done: pd.DataFrame) -> pd.DataFrame:
-    """Replay a series' races that are not in ``done``, in order of start."""
+    """Replay a series' races in order of start, from the first one on that
+    ``done`` has not got in its place."""
+    races = [r for _, r in rows.sort_values(["start_time", "session_key", "driver_number"])
+             .groupby(["start_time", "session_key"], sort=True)]
     done = done.sort_values("model_version")
-    model = Forecaster()
+    kept = 0
+    for race, session in zip(races, done["session_key"]):
+        if race["session_key"].iloc[0] != session:
+            break
+        kept += 1
+    done, model = done.iloc[:kept], Forecaster()
     if len(done):
         last = done.iloc[-1]
         model = Forecaster([t for text in done["new_trees"] for t in json.loads(text)],
                            np.asarray(json.loads(last["network"])), json.loads(last["scaler"]))
-    races = [r for _, r in rows.sort_values(["start_time", "session_key", "driver_number"])
-             .groupby(["start_time", "session_key"], sort=True)]
-    seen = set(done["session_key"])
-    learned = [r for r in races if r["session_key"].iloc[0] in seen]
-    out = []
-    for race in (r for r in races if r["session_key"].iloc[0] not in seen):
+    learned, out = races[:kept], []
+    for race in races[kept:]:
         x, y = race[CORE_FEATURES].to_numpy(float), race["position"].to_numpy(float)
         forecast = model.predict(x) if learned else np.full(len(y), np.nan)
         rest = pd.concat([*learned, *[race] * LATEST_WEIGHT])
@@ -123,26 +127,36 @@ def replay_rows(t: Tables) -> DataFrame:
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    """Every model version: the trees that a race added (a version has those of
-    all races up to it), the network's weights, and the scale of the features."""
+    """The current version after each race: the trees that the race added (a
+    version has those of all races up to it), the network's weights, and the
+    scale of the features. Versions that a late race replaced stay stored."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], _VERSIONS)
-    return spark.read.schema(_VERSIONS).parquet(path)
+    newest = Window.partitionBy("series", "model_version").orderBy(F.desc("pass"))
+    return (spark.read.schema(f"{_VERSIONS}, pass int").parquet(path)
+            .withColumn("_newest", F.row_number().over(newest)).filter("_newest = 1")
+            .drop("_newest", "pass"))
 
 
 def replay(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Replay all races of ``rows`` that ``path`` doesn't hold yet, year by year,
     and return all versions. A race that lands after later ones were replayed
-    is next in line."""
+    takes its place, and they are replayed again."""
     ship_package(spark)
     rows = rows.withColumn("_year", F.year("start_time")).persist()
     waiting = rows.join(read_versions(spark, path).select("session_key"), "session_key",
                         "left_anti")
+    first = waiting.agg(F.min("_year")).first()[0]
     # One number per calendar year of the archive.
-    for year in sorted(r[0] for r in waiting.select("_year").distinct().collect()):
+    years = sorted(r[0] for r in rows.select("_year").distinct().collect())
+    for year in (y for y in years if first is not None and y >= first):
+        passes = 0
+        if path_exists(spark, path):
+            passes = spark.read.schema("pass int").parquet(path).agg(F.max("pass")).first()[0] or 0
         (rows.filter(F.col("_year") <= year).drop("_year").groupBy("series")
          .cogroup(read_versions(spark, path).groupBy("series"))
-         .applyInPandas(_replay, _VERSIONS).write.mode("append").parquet(path))
+         .applyInPandas(_replay, _VERSIONS).withColumn("pass", F.lit(passes + 1))
+         .write.mode("append").parquet(path))
     rows.unpersist()
     return read_versions(spark, path)
 

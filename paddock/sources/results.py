@@ -81,7 +81,8 @@ def upsert_results(spark: SparkSession, incoming: DataFrame, target: str) -> Non
     if not path_exists(spark, target):
         (incoming.write.mode("overwrite").partitionBy("season", "round").parquet(target))
         return
-    existing = spark.read.parquet(target)
+    # A first load without rows leaves a folder without files.
+    existing = spark.read.schema(incoming.select(*RESULT_COLUMNS).schema).parquet(target)
     touched = incoming.select("season", "round").distinct()
     scope = existing.join(touched, ["season", "round"], "left_semi").select(*RESULT_COLUMNS)
     merged = scope.unionByName(incoming.select(*RESULT_COLUMNS))

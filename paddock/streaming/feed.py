@@ -116,10 +116,13 @@ def capture_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_d
 
 def start_capture(spark: SparkSession, tables_dir: str, out: str, checkpoint: str,
                   max_files: int | None = None):
-    return (read_stream(spark, tables_dir, "live_timing", max_files)
+    """Capture the feed at ``out``. Landed polls start a micro-batch too, so
+    rows that wait for them don't depend on further feed rows."""
+    return (_feed_and_polls(spark, tables_dir, max_files)
             .writeStream.outputMode("append").option("checkpointLocation", checkpoint)
             .foreachBatch(lambda df, batch_id: capture_batch(
-                spark, df, batch_id, tables_dir, out, f"{checkpoint}/waiting")))
+                spark, df.filter("feed is not null").select("feed.*"), batch_id, tables_dir, out,
+                f"{checkpoint}/waiting")))
 
 
 def live_timing_capture(spark: SparkSession, tables_dir: str) -> DataFrame:

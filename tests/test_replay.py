@@ -35,6 +35,15 @@ def test_replay_learns_and_is_resumable(spark):
     assert mean([v[2] for _, v in late]) < mean([v[1] for _, v in late])
 
 
+def test_late_race_takes_its_place(spark, sf_dir):
+    rows = replay.replay_rows(Tables(spark, sf_dir)).persist()
+    base = tempfile.mkdtemp(prefix="replay-")
+    whole = _versions(replay.replay(spark, rows, base + "/whole"))
+    late = [k for k, v in whole.items() if v[0] == 1]
+    replay.replay(spark, rows.filter(~F.col("session_key").isin(late)), base + "/parts")
+    assert _versions(replay.replay(spark, rows, base + "/parts")) == whole
+
+
 def test_forecast_ignores_own_and_later_results(spark, sf_dir):
     rows = replay.replay_rows(Tables(spark, sf_dir)).persist()
     base = tempfile.mkdtemp(prefix="replay-")

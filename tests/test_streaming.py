@@ -142,7 +142,7 @@ def test_streams_lose_nothing_out_of_order(spark, sf_dir):
     assert _rows(spark.read.parquet(merged), feed.BOARD_COLUMNS) == want
 
 
-def test_board_takes_polls_that_land_after_the_last_feed_row(spark, sf_dir):
+def test_board_and_capture_take_polls_that_land_after_the_last_feed_row(spark, sf_dir):
     from pyspark.sql import functions as F
     base = tempfile.mkdtemp(prefix="late-polls-")
     tables, board = os.path.join(base, "tables"), os.path.join(base, "board")
@@ -152,5 +152,9 @@ def test_board_takes_polls_that_land_after_the_last_feed_row(spark, sf_dir):
     for part in (t.session_status.filter(early), t.session_status.filter(~early)):
         part.write.mode("append").parquet(os.path.join(tables, "session_status.parquet"))
         feed._run(feed.start_board(spark, tables, board, base + "/ckpt"), base + "/ckpt")
+        feed._run(feed.start_capture(spark, tables, base + "/capture", base + "/c"), base + "/c")
+    got = spark.read.parquet(base + "/capture").select(*live.CAPTURE_COLUMNS)
+    want = live.live_timing_rows(t.live_timing, t.session_status)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
     want = feed._latest(feed.board_updates(t.live_timing, t.session_status))
     assert _rows(spark.read.parquet(board), feed.BOARD_COLUMNS) == _rows(want, feed.BOARD_COLUMNS)

@@ -112,3 +112,12 @@ def test_jobs_write_what_they_return(spark, sf_dir):
         written = spark.read.parquet(output_path(spark, sf_dir, name))
         assert written.count() == rows.count() > 0, name
         assert set(rows.columns) <= set(written.columns), name
+
+
+def test_results_after_an_empty_first_load(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    current = results.load_results(t.results, t.sessions, t.meetings)
+    target = os.path.join(tempfile.mkdtemp(prefix="results-"), "results")
+    for load in (current.limit(0), current, current):
+        results.upsert_results(spark, load, target)
+    assert spark.read.parquet(target).count() == current.count()
