@@ -1,14 +1,17 @@
 """Encoding texts into the pieces of a SentencePiece vocabulary, and back.
 
 A space becomes the mark U+2581 at the start of the next word, and each word
-is split into the pieces with the highest total score. The distinct words of a
-batch are sorted, which lays them out as a trie in depth-first order: each word
-keeps the forward scores of the prefix it shares with the one before and only
-works out the characters after it. Characters without a piece become byte
-pieces, so every text decodes to exactly itself.
-
-Word splits maximise the score sum. A vocabulary trained by merging pairs can
-so be encoded too; the library that made it may split some words otherwise.
+is split into pieces. The distinct words of a batch are sorted, which lays them
+out as a trie in depth-first order: each word keeps the state of the prefix it
+shares with the one before and only works out the characters after it.
+Characters without a piece become byte pieces, so every text decodes to exactly
+itself.
+
+The state of a prefix depends on how the vocabulary was trained. If its scores
+are log probabilities, it is the highest total score of any split. If they are
+ranks of merged pairs, it is the last piece: merging leaves exactly one for each
+prefix, and a piece may follow another only if merging their joined text gives
+these two again.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ SPACE = "▁"
 LITERAL_MARK = "\ud800"
 MODEL_FILE = "piece_bpe_32k.model"
 ROWS_AT_ONCE = 2000
+PAIRS_KEPT = 1 << 20
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
@@ -57,11 +61,47 @@ class Vocabulary:
         """Score of a character that only byte pieces can spell."""
         return min(self.scores.values(), default=0.0) - 10.0
 
+    @cached_property
+    def ranked(self) -> bool:
+        """Whether the scores are ranks of merges, which are whole numbers."""
+        return all(score == int(score) for score in self.scores.values())
+
+    @cached_property
+    def pairs(self) -> dict[tuple[str, str], bool]:
+        """Answers of ``may_follow`` so far."""
+        return {}
+
+    def may_follow(self, before: str, piece: str) -> bool:
+        """Whether merging keeps ``piece`` apart from the piece before it. At
+        the start of a word, ``before`` is empty."""
+        known = self.pairs.get((before, piece))
+        if known is None:
+            if len(self.pairs) >= PAIRS_KEPT:
+                self.pairs.clear()
+            wanted = [before, piece] if before else [piece]
+            known = self.pairs[before, piece] = merge_pairs(before + piece, self.scores) == wanted
+        return known
+
     def spell(self, char: str) -> list[int]:
         char = SPACE if char == LITERAL_MARK else char
         return [self.byte_ids[b] for b in char.encode("utf-8")]
 
 
+def merge_pairs(text: str, scores: dict[str, float]) -> list[str]:
+    """Join neighbours, the best-scored pair first and the left one of equals,
+    until no pair is a piece."""
+    parts = list(text)
+    while True:
+        best, at = -math.inf, -1
+        for i in range(len(parts) - 1):
+            score = scores.get(parts[i] + parts[i + 1], -math.inf)
+            if score > best:
+                best, at = score, i
+        if at < 0:
+            return parts
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+
+
 @lru_cache(maxsize=4)
 def load_vocabulary(model: bytes) -> Vocabulary:
     """Vocabulary of a serialised model. It must have all byte pieces.
@@ -83,8 +123,10 @@ def load_vocabulary(model: bytes) -> Vocabulary:
 
 
 def split_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list[int]]:
-    """Ids of the best split of every marked word."""
-    look_up, unknown, ids_of = vocabulary.endings.get, vocabulary.unknown, vocabulary.ids.get
+    """Ids of every marked word's pieces."""
+    if vocabulary.ranked:
+        return _merged_words(words, vocabulary)
+    look_up, unknown = vocabulary.endings.get, vocabulary.unknown
     best, back, before, out = [0.0], [0], "", {}
     for word in sorted(words):
         shared = 0
@@ -105,21 +147,49 @@ def split_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list[
                     top, top_start = score, start
             best.append(top)
             back.append(top_start)
-        ids, end = [], len(word)
-        while end:
-            start = back[end]
-            known = ids_of(word[start:end])
-            if known is None:
-                ids += vocabulary.spell(word[start:end])[::-1]
-            else:
-                ids.append(known)
-            end = start
-        ids.reverse()
-        out[word] = ids
+        out[word] = _ids(word, back, vocabulary)
         before = word
     return out
 
 
+def _merged_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list[int]]:
+    scores, may_follow = vocabulary.scores, vocabulary.may_follow
+    last, back, before, out = [""], [0], "", {}
+    for word in sorted(words):
+        shared = 0
+        for a, b in zip(before, word):
+            if a != b:
+                break
+            shared += 1
+        del last[shared + 1:], back[shared + 1:]
+        for end in range(shared + 1, len(word) + 1):
+            for start in range(end - 1, -1, -1):
+                piece = word[start:end]
+                if (piece in scores or start == end - 1) and may_follow(last[start], piece):
+                    break
+            last.append(piece)
+            back.append(start)
+        out[word] = _ids(word, back, vocabulary)
+        before = word
+    return out
+
+
+def _ids(word: str, back: list[int], vocabulary: Vocabulary) -> list[int]:
+    """Ids of the pieces of ``word``, where the one that ends at i starts at
+    ``back[i]``."""
+    ids, end = [], len(word)
+    while end:
+        start = back[end]
+        known = vocabulary.ids.get(word[start:end])
+        if known is None:
+            ids += vocabulary.spell(word[start:end])[::-1]
+        else:
+            ids.append(known)
+        end = start
+    ids.reverse()
+    return ids
+
+
 def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> list[np.ndarray]:
     """Piece ids of every text; none for a null or empty one."""
     split = [_WORD.findall(SPACE + t.replace(SPACE, LITERAL_MARK).replace(" ", SPACE)) if t else []

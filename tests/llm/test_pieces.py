@@ -3,7 +3,9 @@
 import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from paddock.llm import pieces as p
@@ -49,6 +51,27 @@ def test_splits_are_the_best_of_all():
             assert abs(score - best_score(word, vocabulary)) < 1e-9
 
 
+def test_ranked_vocabularies_give_what_merging_gives():
+    rng = random.Random(4)
+    for _ in range(60):
+        pieces = list("ab▁")
+        for _ in range(rng.randrange(1, 25)):
+            pieces.append(rng.choice(pieces) + rng.choice(pieces))
+        vocabulary = small_vocabulary({n: -float(i) for i, n in enumerate(dict.fromkeys(pieces))})
+        words = {"".join(rng.choices("aab▁c", k=rng.randrange(1, 14))) for _ in range(80)}
+        for word, ids in p.split_words(words, vocabulary).items():
+            merged = p.merge_pairs(word, vocabulary.scores)
+            assert ids == [i for m in merged for i in (
+                [vocabulary.ids[m]] if m in vocabulary.ids else vocabulary.spell(m))]
+
+
+def test_ids_are_those_of_the_models_own_library(sf_dir, vocabulary):
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    texts = pq.read_table(f"{sf_dir}/documents.parquet").column("text").to_pylist()
+    for text, ids in zip(texts, p.encode_texts(texts, vocabulary)):
+        assert ids.tolist() == library.encode(text or "")
+
+
 def test_texts_decode_to_themselves(vocabulary):
     rng = random.Random(2)
     texts = ["", " ", "  two  spaces ", "▁ ▁▁x", "line\nbreak\t", "日本語 🏁 é", "<s> </s> <0x41>",
