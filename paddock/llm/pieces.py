@@ -37,6 +37,7 @@ LITERAL_MARK = "\ud800"
 MODEL_FILE = "piece_bpe_32k.model"
 ROWS_AT_ONCE = 2000
 PAIRS_KEPT = 1 << 20
+WORDS_KEPT = 1 << 18
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
@@ -71,6 +72,11 @@ class Vocabulary:
         """Answers of ``may_follow`` so far."""
         return {}
 
+    @cached_property
+    def spelled(self) -> dict[str, list[int]]:
+        """Ids of the words of the last texts, which mostly come up again."""
+        return {}
+
     def may_follow(self, before: str, piece: str) -> bool:
         """Whether merging keeps ``piece`` apart from the piece before it. At
         the start of a word, ``before`` is empty."""
@@ -153,7 +159,7 @@ def split_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list[
 
 
 def _merged_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list[int]]:
-    scores, may_follow = vocabulary.scores, vocabulary.may_follow
+    scores, asked, may_follow = vocabulary.scores, vocabulary.pairs.get, vocabulary.may_follow
     last, back, before, out = [""], [0], "", {}
     for word in sorted(words):
         shared = 0
@@ -165,8 +171,10 @@ def _merged_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, lis
         for end in range(shared + 1, len(word) + 1):
             for start in range(end - 1, -1, -1):
                 piece = word[start:end]
-                if (piece in scores or start == end - 1) and may_follow(last[start], piece):
-                    break
+                if piece in scores or start == end - 1:
+                    follows = asked((last[start], piece))
+                    if follows or follows is None and may_follow(last[start], piece):
+                        break
             last.append(piece)
             back.append(start)
         out[word] = _ids(word, back, vocabulary)
@@ -195,7 +203,10 @@ def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> list[np.nda
     split = [_WORD.findall(SPACE + t.replace(SPACE, LITERAL_MARK).replace(" ", SPACE)) if t else []
              for t in texts]
     number = {w: i for i, w in enumerate(sorted(set().union(*split)))}
-    spelled = split_words(number, vocabulary)
+    spelled = vocabulary.spelled
+    if len(spelled) > WORDS_KEPT:
+        spelled.clear()
+    spelled |= split_words([w for w in number if w not in spelled], vocabulary)
     sizes = np.array([len(spelled[w]) for w in number], np.int64)
     starts = np.cumsum(sizes) - sizes
     pool = np.fromiter((i for w in number for i in spelled[w]), np.int32, int(sizes.sum()))
