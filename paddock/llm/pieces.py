@@ -22,6 +22,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ SPACE = "▁"
 LITERAL_MARK = "\ud800"
 MODEL_FILE = "piece_bpe_32k.model"
 ROWS_AT_ONCE = 2000
-PAIRS_KEPT = 1 << 20
+PAIRS_KEPT = 1 << 18
 WORDS_KEPT = 1 << 18
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
@@ -132,7 +133,7 @@ def split_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list[
     """Ids of every marked word's pieces."""
     if vocabulary.ranked:
         return _merged_words(words, vocabulary)
-    look_up, unknown = vocabulary.endings.get, vocabulary.unknown
+    look_up, unknown, ids_of = vocabulary.endings.get, vocabulary.unknown, vocabulary.ids.get
     best, back, before, out = [0.0], [0], "", {}
     for word in sorted(words):
         shared = 0
@@ -153,14 +154,24 @@ def split_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list[
                     top, top_start = score, start
             best.append(top)
             back.append(top_start)
-        out[word] = _ids(word, back, vocabulary)
+        ids, end = [], len(word)
+        while end:
+            start = back[end]
+            known = ids_of(word[start:end])
+            if known is None:
+                ids += vocabulary.spell(word[start:end])[::-1]
+            else:
+                ids.append(known)
+            end = start
+        ids.reverse()
+        out[word] = ids
         before = word
     return out
 
 
 def _merged_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list[int]]:
     scores, asked, may_follow = vocabulary.scores, vocabulary.pairs.get, vocabulary.may_follow
-    last, back, before, out = [""], [0], "", {}
+    ids_of, last, back, before, out = vocabulary.ids, [""], [0], "", {}
     for word in sorted(words):
         shared = 0
         for a, b in zip(before, word):
@@ -177,27 +188,20 @@ def _merged_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, lis
                         break
             last.append(piece)
             back.append(start)
-        out[word] = _ids(word, back, vocabulary)
+        ids, end = [], len(word)
+        while end:
+            piece = last[end]
+            if piece in ids_of:
+                ids.append(ids_of[piece])
+            else:
+                ids += vocabulary.spell(piece)[::-1]
+            end = back[end]
+        ids.reverse()
+        out[word] = ids
         before = word
     return out
 
 
-def _ids(word: str, back: list[int], vocabulary: Vocabulary) -> list[int]:
-    """Ids of the pieces of ``word``, where the one that ends at i starts at
-    ``back[i]``."""
-    ids, end = [], len(word)
-    while end:
-        start = back[end]
-        known = vocabulary.ids.get(word[start:end])
-        if known is None:
-            ids += vocabulary.spell(word[start:end])[::-1]
-        else:
-            ids.append(known)
-        end = start
-    ids.reverse()
-    return ids
-
-
 def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> list[np.ndarray]:
     """Piece ids of every text; none for a null or empty one."""
     split = [_WORD.findall(SPACE + t.replace(SPACE, LITERAL_MARK).replace(" ", SPACE)) if t else []
@@ -207,9 +211,10 @@ def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> list[np.nda
     if len(spelled) > WORDS_KEPT:
         spelled.clear()
     spelled |= split_words([w for w in number if w not in spelled], vocabulary)
-    sizes = np.array([len(spelled[w]) for w in number], np.int64)
+    pieces = [spelled[w] for w in number]
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
     starts = np.cumsum(sizes) - sizes
-    pool = np.fromiter((i for w in number for i in spelled[w]), np.int32, int(sizes.sum()))
+    pool = np.fromiter(chain.from_iterable(pieces), np.int32, int(sizes.sum()))
     out = []
     for words in split:
         at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
