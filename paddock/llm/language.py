@@ -8,7 +8,6 @@ Scoring looks up just the buckets that occur in a text, in numpy.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +23,6 @@ LONGEST_GRAM = 3
 BITS = 16
 TRAINING_ROWS = 20_000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -70,7 +68,7 @@ def fit(rows: DataFrame, training_rows: int = TRAINING_ROWS, smoothing: float =
 def predict_one(model: LanguageModel, text: str | None) -> tuple[str, float]:
     """Most probable language of a whole text and its posterior probability;
     ``und`` with score 0 for a text without letters, or if nothing was learned."""
-    if not text or not model.languages or not _LETTER.search(text):
+    if not text or not model.languages or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     logs = model.log_prior.copy()
     for buckets in gram_buckets(text.lower(), LONGEST_GRAM, BITS):

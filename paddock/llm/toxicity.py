@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon.
 
-The lexicon holds word beginnings that are much more frequent in documents
-labelled toxic than in others, weighted by their log odds. Texts are folded
+The lexicon holds word beginnings and short words that are much more frequent in
+documents labelled toxic than in others, weighted by their log odds. Texts are folded
 first (look-alike letters of other scripts and digits that stand for letters
 become plain letters), then searched with one Aho-Corasick automaton. Hits
 inside an exception phrase do not count. A logistic curve, fitted on the same
@@ -23,7 +23,6 @@ from paddock.llm.sampling import hash_share, remainder
 from paddock.llm.shared import map_batches, read_corpus
 
 TRAINING_ROWS = 20_000
-LEXICON_SIZE = 1000
 SHORTEST, LONGEST = 4, 12
 LEAST_DOCS = 3
 
@@ -112,37 +111,47 @@ class ToxicityModel:
 
 
 def word_stems(text: str | None) -> set[str]:
-    """All word beginnings of 4 to 12 letters in the folded text."""
-    return {w[:n] for w in set(fold(text or "").split())
-            for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+    """All word beginnings of 4 to 12 letters in the folded text. Shorter words
+    count whole, with the space after them."""
+    words = set(fold(text or "").split())
+    return ({w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+            | {w + " " for w in words if len(w) < SHORTEST})
 
 
-def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> dict[str, float]:
+def learn_lexicon(sample: DataFrame) -> dict[str, float]:
     """Weighted word beginnings from rows with ``text`` and ``toxic`` (0/1).
 
-    Documents that hold a beginning are counted per label in Spark; at most
-    ``size`` beginnings with the strongest evidence are returned. Of those
-    that tell the same, only one is kept."""
+    Texts that hold a beginning are counted per label in Spark, equal texts
+    once, because copies prove nothing. All beginnings with enough evidence
+    are returned; the sample bounds their number. Of those that tell the same,
+    only one is kept."""
     def stems(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [sorted(word_stems(t.as_py())) for t in batch.column(0)]
         toxic = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), [len(f) for f in found])
         return pa.RecordBatch.from_arrays([pa.array([s for f in found for s in f], pa.string()),
                                            pa.array(toxic.astype(np.int64))], ["stem", "toxic"])
 
+    sample = sample.select("text", F.col("toxic").cast("int")).distinct().persist()
     docs = {r["toxic"]: r["n"] for r in
             sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     bad, good = docs.get(1, 0), docs.get(0, 0)
     if not bad or not good:
         return {}
     odds = F.log((F.col("bad") + 0.1) / (bad + 0.2)) - F.log((F.col("good") + 0.1) / (good + 0.2))
-    best = (map_batches(sample.select("text", F.col("toxic").cast("int")), stems,
-                        "stem string, toxic long")
-            .groupBy("stem").agg(F.sum("toxic").alias("bad"),
-                                 F.sum(1 - F.col("toxic")).alias("good"))
-            .filter(F.col("bad") >= LEAST_DOCS)
-            .withColumn("odds", odds).filter("odds > 2.5")
-            .withColumn("strength", F.col("odds") * F.col("bad"))
-            .orderBy(F.desc("strength"), F.length("stem"), "stem").limit(size).collect())
+    held_by = (map_batches(sample, stems, "stem string, toxic long")
+               .groupBy("stem").agg(F.sum("toxic").alias("bad"),
+                                    F.sum(1 - F.col("toxic")).alias("good")).persist())
+    # Some of the beginnings lie in toxic texts by chance. The more there are, the stronger the
+    # evidence has to be.
+    base, share = bad / (bad + good), F.col("bad") / (F.col("bad") + F.col("good"))
+    evidence = (F.col("bad") * F.log(share / base)
+                + F.when(F.col("good") > 0, F.col("good") * F.log((1 - share) / (1 - base)))
+                .otherwise(0))
+    best = (held_by.filter(F.col("bad") >= LEAST_DOCS).withColumn("odds", odds)
+            .filter((F.col("odds") > 2.5) & (evidence > float(np.log(max(held_by.count(), 1)))))
+            .collect())
+    held_by.unpersist()
+    sample.unpersist()
     held = {r["stem"]: r["bad"] for r in best}
     # The longest beginning that all of a word's documents share is the most specific.
     general = {stem[:n] for stem, bad in held.items() for n in range(SHORTEST, len(stem))

@@ -49,6 +49,7 @@ def test_language_of_odd_texts(spark):
     assert [got[i].lang_pred == "und" for i in range(len(ODD))] == [True] * 4 + [False] * 2
     assert all(0 <= r.score <= 1 for r in got.values())
     assert language.predict_one(model, "the dog")[0] == "en"
+    assert {language.predict_one(model, t)[0] for t in ("½ ²", "①", "_ 7", "٣")} == {"und"}
     nothing = language.fit(rows.limit(0))
     assert language.predict_one(nothing, "the dog") == ("und", 0.0)
 
@@ -72,6 +73,20 @@ def test_folding_and_exceptions(text, hit):
     assert (model.evidence(text)[0] > 0) == hit
 
 
+def test_lexicon_takes_short_words_and_no_chance_finds(spark):
+    rng = random.Random(1)
+    rows = []
+    for i in range(600):
+        words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(30)]
+        rows.append((" ".join(words + ["zut"] * (i % 10 == 0) + ["zuton"] * (i % 10 == 1)),
+                     int(i % 10 == 0)))
+    rows += [("copied nonsense again", 1)] * 40
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert list(lexicon) == ["zut "]
+    model = toxicity.ToxicityModel(lexicon)
+    assert model.evidence("ZUT!")[0] > 0 and model.evidence("zuton a zu t")[0] == 0
+
+
 def test_toxicity_of_odd_texts(spark):
     rows = odd_rows(spark).withColumn("toxic", F.lit(None).cast("int"))
     model = toxicity.fit(rows)
