@@ -3,16 +3,17 @@
 Markup decides where it can: an ``article`` (or ``main``) element holds the
 text, and menus, headers, footers, sidebars, notices, adverts, forms and reader
 comments are named as such by their elements or classes. A form or a layout
-class around the main article names nothing. Pages without such a frame are judged by their site: every run of tokens has a code, and the codes
-that several pages of a host share are counted over the whole table. Blocks
-covered by such runs are the site's boilerplate, and the page's own runs stay.
+class around the main article names nothing. Pages without such a frame are
+judged by their site: a suffix array over the words around the articles of all
+pages of a host brings equal runs together. Blocks covered by runs that several
+pages share are the site's boilerplate, and the page's own runs stay.
 
 Shared runs never remove text from an article element: copies and quotations
 of an article on the same host repeat as well and are still its text. For the
 same reason pages that are equal outside articles count as one.
 
-Runs are counted by code with partial sums, so a host with a large share of all
-pages is spread over many tasks.
+The array is sorted over all tasks, so a host with a large share of all pages
+is spread over many of them.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.shared import land, map_batches, read_corpus, with_row_key
+from paddock.llm.shared import land, map_batches, read_corpus
 
 RUN_TOKENS = 8
 SHARED_BY = 3
@@ -216,24 +217,27 @@ def read_blocks(page: str | None) -> list[Block]:
     return reader.blocks
 
 
-def run_codes(tokens: np.ndarray, run: int = RUN_TOKENS) -> np.ndarray:
-    """A 64-bit code of the ``run`` tokens (a power of two) from each position
-    on. Codes of 1, 2, 4, .. tokens are joined in pairs."""
-    codes, size = tokens.astype(np.int64).view(np.uint64), 1
-    while size < run:
-        if len(codes) <= size:
-            return np.empty(0, np.int64)
-        codes = codes[:-size] * np.uint64(0x9E3779B97F4A7C15) + codes[size:]
-        codes = (codes ^ codes >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-        codes ^= codes >> np.uint64(27)
-        size *= 2
-    return codes.view(np.int64)
-
-
-def covered_by(shared: np.ndarray, codes: np.ndarray, length: int, run: int = RUN_TOKENS
-               ) -> np.ndarray:
-    """Which of ``length`` tokens lie in a run whose code is ``shared``."""
-    starts = np.flatnonzero(np.isin(codes, shared))
+def suffix_heads(tokens: np.ndarray, run: int = RUN_TOKENS) -> np.ndarray:
+    """The first ``run`` tokens of every suffix that has as many, one row each."""
+    if len(tokens) < run:
+        return np.empty((0, run), tokens.dtype)
+    return np.lib.stride_tricks.sliding_window_view(tokens, run)
+
+
+def neighbour_groups(heads: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of suffixes sorted by head and page: the group of each, in which
+    neighbours have their whole head in common, and each group's number of
+    distinct pages."""
+    new = np.ones(len(heads), bool)
+    new[1:] = (heads[1:] != heads[:-1]).any(axis=1)
+    other = new.copy()
+    other[1:] |= (pages[1:] != pages[:-1]).any(axis=1)
+    group = np.cumsum(new) - 1
+    return group, np.bincount(group, other).astype(np.int64)
+
+
+def covered_from(starts: np.ndarray, length: int, run: int = RUN_TOKENS) -> np.ndarray:
+    """Which of ``length`` tokens lie in a run that begins at one of ``starts``."""
     marks = np.zeros(length + 1, np.int64)
     np.add.at(marks, starts, 1)
     np.add.at(marks, starts + run, -1)
@@ -243,11 +247,17 @@ def covered_by(shared: np.ndarray, codes: np.ndarray, length: int, run: int = RU
 def shared_runs(streams: list[np.ndarray], run: int = RUN_TOKENS, pages: int = SHARED_BY
                 ) -> list[np.ndarray]:
     """For each page's token stream, which tokens lie in a run of at least
-    ``run`` tokens (a power of two) that ``pages`` distinct pages share.
-    Longer shared runs are covered by their parts."""
-    codes = [run_codes(s, run) for s in streams]
-    seen, times = np.unique(np.concatenate([np.unique(c) for c in codes]), return_counts=True)
-    return [covered_by(seen[times >= pages], c, len(s), run) for c, s in zip(codes, streams)]
+    ``run`` tokens that ``pages`` distinct pages share, by a suffix array over
+    all of them. Longer shared runs are covered by their parts."""
+    parts = [suffix_heads(s, run) for s in streams]
+    heads = np.concatenate(parts)
+    page = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    at = np.concatenate([np.arange(len(p)) for p in parts])
+    order = np.lexsort((page, *heads.T[::-1]))
+    group, found = neighbour_groups(heads[order], page[order, None])
+    shared = order[found[group] >= pages]
+    return [covered_from(at[shared[page[shared] == i]], len(s), run)
+            for i, s in enumerate(streams)]
 
 
 def read_page(page: str | None) -> tuple[str | None, list[str], list[int]]:
@@ -263,8 +273,8 @@ def read_page(page: str | None) -> tuple[str | None, list[str], list[int]]:
 
 def block_tokens(around: list[str]) -> np.ndarray:
     """Codes of the words of all blocks; 0 stands for the end of a block."""
-    return np.array([xxhash.xxh64_intdigest(w) if w else 0
-                     for text in around for w in [*text.split(" "), ""]], np.uint64).view(np.int64)
+    return np.array([xxhash.xxh32_intdigest(w) if w else 0
+                     for text in around for w in [*text.split(" "), ""]], np.uint32)
 
 
 def own_text(around: list[str], own: list[int], covered: np.ndarray) -> str:
@@ -285,22 +295,56 @@ def main_texts(pages: list[str | None]) -> list[str]:
             for text, around, own in read]
 
 
-def _host_runs(pages: DataFrame) -> DataFrame:
-    """(row_key, run) for each distinct run of each row (row_key, host,
-    around). Runs of different hosts have different codes."""
+def _suffixes(contents: DataFrame) -> DataFrame:
+    """(head, content, at, first) for each suffix of the tokens of each row
+    (content, host, around). The host comes first in a head, so hosts share
+    none. ``first`` marks the first of a content's suffixes with equal heads."""
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [np.unique(run_codes(block_tokens(around)))
-                 ^ np.uint64(xxhash.xxh64_intdigest(host)).astype(np.int64)
-                 for host, around in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
-        keys = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate(found))],
-                                          ["row_key", "run"])
+        heads, sizes, first = [], [], []
+        for host, around in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            site = xxhash.xxh64_digest(host)
+            found = suffix_heads(block_tokens(around))
+            own = [site + head.tobytes() for head in found]
+            places = {head: at for at, head in reversed([*enumerate(own)])}
+            first += [places[head] == at for at, head in enumerate(own)]
+            heads += own
+            sizes.append(len(own))
+        at = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
+        rows = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(heads, pa.binary()), batch.column(0).take(rows), pa.array(at),
+             pa.array(first, pa.bool_())], ["head", "content", "at", "first"])
 
-    return map_batches(pages.select("row_key", "host", "around"), step, "row_key long, run long")
+    return map_batches(contents.select("content", "host", "around"), step,
+                       "head binary, content binary, at int, first boolean")
+
+
+def _shared_heads(suffixes: DataFrame) -> DataFrame:
+    """Heads that suffixes of ``SHARED_BY`` contents have in common.
+
+    The suffix array is sorted over all tasks, and neighbours in it are
+    compared. A group that may go on in the next batch or task is added up
+    from its parts, so one that very many pages share is never in one task."""
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        heads, contents = (np.frombuffer(b"".join(c.to_pylist()), np.uint8)
+                           .reshape(batch.num_rows, -1) for c in batch.columns)
+        group, pages = neighbour_groups(heads, contents)
+        wanted = pages >= SHARED_BY
+        wanted[[0, -1]] = True
+        first = np.searchsorted(group, np.flatnonzero(wanted))
+        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first)),
+                                           pa.array(pages[wanted])], ["head", "pages"])
+
+    # A content's equal heads count once, also if they lie in two batches.
+    array = (suffixes.filter("first").select("head", "content")
+             .repartitionByRange("head", "content").sortWithinPartitions("head", "content"))
+    return (map_batches(array, step, "head binary, pages long").groupBy("head")
+            .agg(F.sum("pages").alias("pages")).filter(F.col("pages") >= SHARED_BY).select("head"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text) with the main text of every page.
+    """(page_id, url, text, site_words) with the main text of every page, and
+    the number of words outside articles that are in runs its site repeats.
 
     A null page has an empty text. Pages with null or malformed addresses
     count as one host. Other columns of ``pages`` are ignored. The result does
@@ -310,43 +354,46 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, around, own = zip(*(read_page(page.as_py()) for page in batch.column(3)))
+        content = [xxhash.xxh3_128_digest("\n".join([host, *blocks]))
+                   for host, blocks in zip(batch.column(2).to_pylist(), around)]
         return pa.RecordBatch.from_arrays(
             [batch.column(0).cast(pa.int64()), batch.column(1), batch.column(2),
              pa.array(texts, pa.string()), pa.array(around, pa.list_(pa.string())),
-             pa.array(own, pa.list_(pa.int32()))],
-            ["page_id", "url", "host", "text", "around", "own"])
+             pa.array(own, pa.list_(pa.int32())), pa.array(content, pa.binary())],
+            ["page_id", "url", "host", "text", "around", "own", "content"])
 
-    known = with_row_key(map_batches(
+    known = map_batches(
         pages.select("page_id", "url", F.lower(host).alias("host"), "html"), read,
-        "page_id long, url string, host string, text string, around array<string>, own array<int>"))
-    framed = known.filter("text is not null").select("page_id", "url", "text")
-    unframed = known.filter("text is null")
-    if unframed.isEmpty():
-        return framed
-    contents = (known.join(unframed.select("host").distinct(), "host", "left_semi")
-                .select("host", "around").distinct().withColumn("row_key", F.lit(0).cast("long")))
-    shared = land(_host_runs(contents).groupBy("run").agg(F.count("*").alias("pages"))
-                  .filter(F.col("pages") >= SHARED_BY).select("run"))
-    runs = (_host_runs(unframed).join(shared, "run", "left_semi")
-            .groupBy("row_key").agg(F.collect_list("run").alias("runs")))
+        "page_id long, url string, host string, text string, around array<string>, "
+        "own array<int>, content binary")
+    suffixes = _suffixes(land(known.select("content", "host", "around").distinct()))
+    shared = land(_shared_heads(suffixes))
+    runs = land(suffixes.join(shared, "head", "left_semi")
+                .groupBy("content").agg(F.collect_list("at").alias("starts")))
 
     def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = []
-        for host, around, own, runs in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
-            tokens = block_tokens(around)
-            shared = (np.array(runs or [], np.int64)
-                      ^ np.uint64(xxhash.xxh64_intdigest(host)).astype(np.int64))
-            texts.append(own_text(around, own, covered_by(shared, run_codes(tokens), len(tokens))))
-        return pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())],
-                                          ["page_id", "url", "text"])
+        texts, words = [], []
+        for text, around, own, starts in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
+            if starts:
+                tokens = block_tokens(around)
+                covered = covered_from(np.array(starts), len(tokens))
+                words.append(int((covered[:-1] & (tokens != 0)).sum()))
+            else:
+                covered = np.zeros(sum(b.count(" ") + 2 for b in around), bool)
+                words.append(0)
+            texts.append(own_text(around, own, covered) if text is None else text)
+        return pa.RecordBatch.from_arrays(
+            [*batch.columns[:2], pa.array(texts, pa.string()), pa.array(words, pa.int64())],
+            ["page_id", "url", "text", "site_words"])
 
-    return framed.union(map_batches(
-        unframed.join(runs, "row_key", "left").select("page_id", "url", "host", "around", "own",
-                                                      "runs"),
-        judge, "page_id long, url string, text string"))
+    return map_batches(
+        known.join(runs, "content", "left").select("page_id", "url", "text", "around", "own",
+                                                   "starts"),
+        judge, "page_id long, url string, text string, site_words long")
 
 
 def page_texts_report(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page, with its length in characters."""
-    return extract(read_corpus(spark, folder, "pages")).withColumn(
-        "n_chars", F.length("text").cast("long"))
+    texts = extract(read_corpus(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"),
+                        "site_words")

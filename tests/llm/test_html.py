@@ -109,3 +109,21 @@ def test_generated_ids_and_styled_spans_are_text():
     <span hidden>secret</span><p class="advert">Buy now</p></article>"""
     assert h.main_texts([page]) == [
         "Related work\n\nSocial history\n\nOne month's notice.\n\nPrices share one trend."]
+
+
+def test_suffix_array_finds_what_the_site_repeats_around_articles(spark):
+    menu = "<nav>Home News Sport Weather Travel About us Contact Help</nav>"
+    rows = [(i, f"http://{'a' if i < 40 else 'b'}.c/{i}", f"{menu if i < 42 else ''}<article>Home News "
+             f"Sport Weather Travel About us Contact Help</article><footer>Page {i}</footer>")
+            for i in range(60)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(7)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 4)
+    try:
+        got = {r.page_id: (r.text, r.site_words) for r in h.extract(frame).collect()}
+    finally:
+        spark.conf.set(size, before)
+    text = "Home News Sport Weather Travel About us Contact Help"
+    # The nine words of the menu and "Page", which follows it everywhere.
+    assert got == {i: (text, 10 if i < 40 else 0) for i in range(60)}
