@@ -80,16 +80,29 @@ def live_session_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rows_to_try(spark: SparkSession, batch: DataFrame, batch_id: int, status: DataFrame,
                 waiting: str) -> DataFrame:
     """A micro-batch's feed rows and those that earlier ones left waiting for
-    their poll. Rows whose poll has not landed yet wait on at ``waiting``."""
+    their poll. Rows whose poll has not landed yet wait on at ``waiting``.
+
+    The missing polls are found first, from the ids alone: they are few, so the
+    feed is not shuffled to find the rows that wait."""
     rows = batch.select(*FEED_COLUMNS)
     before = f"{waiting}/batch={batch_id - 1}"
     if path_exists(spark, before):
         rows = rows.unionByName(spark.read.schema(SCHEMAS["live_timing"]).parquet(before))
-    (rows.join(status.select("poll_id"), "poll_id", "left_anti").distinct()
+    missing = (rows.select("poll_id").distinct()
+               .join(status.select("poll_id"), "poll_id", "left_anti").persist())
+    missing.count()
+    (rows.join(missing, rows["poll_id"].eqNullSafe(missing["poll_id"]), "left_semi").distinct()
      .write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}"))
+    missing.unpersist()
     return rows
 
 
+def distinct_captured(rows: DataFrame, status: DataFrame) -> DataFrame:
+    """Distinct feed rows of live polls. The rows are dealt by poll, so one
+    shuffle serves both to find repeats and to join the polls."""
+    return captured_rows(rows.repartition("poll_id").distinct(), status).select(*CAPTURE_COLUMNS)
+
+
 def capture_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_dir: str,
                   out: str, waiting: str) -> None:
     """Add a micro-batch's feed rows of live polls to the capture at ``out``.
@@ -100,8 +113,8 @@ def capture_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_d
     found at any distance. A replayed batch rewrites its own folders.
     """
     status = read_table(spark, tables_dir, "session_status")
-    rows = rows_to_try(spark, batch, batch_id, status, waiting).distinct()
-    new = captured_rows(rows, status).select(*CAPTURE_COLUMNS)
+    rows = rows_to_try(spark, batch, batch_id, status, waiting)
+    new = distinct_captured(rows, status)
     if path_exists(spark, out):
         schema = T.StructType([*new.schema.fields, T.StructField("batch", T.LongType())])
         old = spark.read.schema(schema).parquet(out).filter(F.col("batch") < batch_id)

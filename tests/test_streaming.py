@@ -158,3 +158,18 @@ def test_board_and_capture_take_polls_that_land_after_the_last_feed_row(spark, s
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
     want = feed._latest(feed.board_updates(t.live_timing, t.session_status))
     assert _rows(spark.read.parquet(board), feed.BOARD_COLUMNS) == _rows(want, feed.BOARD_COLUMNS)
+
+
+def test_capture_shuffles_the_feed_once(spark, sf_dir, capsys):
+    t = Tables(spark, sf_dir)
+    sizes = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = [spark.conf.get(size, None) for size in sizes]
+    for size in sizes:
+        spark.conf.set(size, -1)
+    try:
+        feed.distinct_captured(t.live_timing, t.session_status).explain()
+    finally:
+        for size, value in zip(sizes, before):
+            spark.conf.unset(size) if value is None else spark.conf.set(size, value)
+    # One for the feed and one for the polls.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
