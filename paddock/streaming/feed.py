@@ -181,7 +181,8 @@ def merge_board(spark: SparkSession, batch: DataFrame, board: str) -> None:
     re-applying a batch changes nothing.
     """
     bucket = F.pmod(F.xxhash64("session_key"), F.lit(BOARD_BUCKETS)).cast("int")
-    news = _latest(batch).withColumn("bucket", bucket)
+    work_dir(spark)
+    news = _latest(batch).withColumn("bucket", bucket).checkpoint(eager=True)
     if news.isEmpty():
         return
     if path_exists(spark, board):
@@ -190,7 +191,6 @@ def merge_board(spark: SparkSession, batch: DataFrame, board: str) -> None:
         rows = _latest(old.unionByName(news.select(*old.columns)))
     else:
         rows = news
-    work_dir(spark)
     rows = rows.checkpoint(eager=True)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(board))

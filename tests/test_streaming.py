@@ -173,3 +173,19 @@ def test_capture_shuffles_the_feed_once(spark, sf_dir, capsys):
             spark.conf.unset(size) if value is None else spark.conf.set(size, value)
     # One for the feed and one for the polls.
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+def test_board_reads_a_batch_once(spark, sf_dir):
+    from pyspark.sql import functions as F
+    t = Tables(spark, sf_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def seen(poll):
+        read.add(1)
+        return poll
+
+    updates = feed.board_updates(t.live_timing, t.session_status)
+    path = os.path.join(tempfile.mkdtemp(prefix="board-"), "board")
+    feed.merge_board(spark, updates.withColumn("poll_id", seen("poll_id")), path)
+    assert read.value == updates.count()
