@@ -21,6 +21,8 @@ CAPTURE_COLUMNS = ["poll_id", "meeting_key", "session_key", "circuit_short_name"
                    "year", "driver_number", "position", "lap_number", "last_lap_time",
                    "gap_to_leader", "in_pit", "received_at", "file_label"]
 QUANTILE_ACCURACY = 10000
+# Feed rows that one task compares with each other, in less than 1 GB.
+COUNTED_ROWS = 1_000_000
 
 
 def gate(status: DataFrame) -> DataFrame:
@@ -52,6 +54,18 @@ def live_timing_rows(feed: DataFrame, status: DataFrame) -> DataFrame:
     return captured_rows(feed.dropDuplicates(), status).select(*CAPTURE_COLUMNS)
 
 
+def feed_copies(feed: DataFrame) -> DataFrame:
+    """Distinct feed rows with their number of copies.
+
+    Hardly any row repeats, so counting before the shuffle would only hold a
+    whole file split in memory. The rows are dealt by poll first, to as many
+    tasks as keep the share of each small; the join with the polls uses the
+    same shuffle."""
+    tasks = feed.count() // COUNTED_ROWS + 1
+    return (feed.repartition(tasks, "poll_id").groupBy(*FEED_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("_copies")))
+
+
 def session_window(status: DataFrame, feed: DataFrame) -> DataFrame:
     """Per session: when it was live, suspended polls, captured and repeated rows."""
     g = gate(status)
@@ -60,7 +74,7 @@ def session_window(status: DataFrame, feed: DataFrame) -> DataFrame:
         F.max(F.when(F.col("is_live"), F.col("polled_at"))).alias("last_live"),
         F.count(F.when(F.col("is_live"), 1)).alias("live_polls"),
         F.count(F.when(F.col("status_clean") == "suspended", 1)).alias("suspended_polls"))
-    distinct = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = feed_copies(feed)
     live_ids = g.filter("is_live").select("poll_id", F.lit(True).alias("_live"))
     rows = (distinct.join(live_ids, "poll_id", "left")
             .groupBy("session_key").agg(

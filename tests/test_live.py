@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +81,14 @@ def test_lap_text_parsing(spark):
     df = spark.createDataFrame([("1:46.864",), ("0:59.5",), ("bad",), ("1:2x.000",)], "t string")
     got = [r[0] for r in df.select(lap_text_ms("t")).collect()]
     assert got == [106864, 59500, None, None]
+
+
+@pytest.mark.parametrize("job", [live.session_live_window])
+def test_copies_are_counted_in_small_shares(spark, sf_dir, monkeypatch, job):
+    monkeypatch.setattr(live, "COUNTED_ROWS", 10_000, raising=False)
+    plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.search(r"hashpartitioning\(poll_id#\d+L?, (\d+)\), REPARTITION_BY_NUM.*?FileScan",
+                      plan, re.DOTALL)
+    rows = spark.read.parquet(f"{sf_dir}/live_timing.parquet").count()
+    assert int(dealt[1]) == rows // 10_000 + 1
+    assert "Aggregate" not in dealt[0]
