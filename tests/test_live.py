@@ -83,7 +83,7 @@ def test_lap_text_parsing(spark):
     assert got == [106864, 59500, None, None]
 
 
-@pytest.mark.parametrize("job", [live.session_live_window])
+@pytest.mark.parametrize("job", [live.session_live_window, live.feed_volume_by_circuit])
 def test_copies_are_counted_in_small_shares(spark, sf_dir, monkeypatch, job):
     monkeypatch.setattr(live, "COUNTED_ROWS", 10_000, raising=False)
     plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
