@@ -19,10 +19,12 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +38,31 @@ SPACE = "▁"
 # Stands for a U+2581 of the text itself. It cannot occur in a valid text.
 LITERAL_MARK = "\ud800"
 MODEL_FILE = "piece_bpe_32k.model"
-ROWS_AT_ONCE = 2000
+ROWS_AT_ONCE = 500
 PAIRS_KEPT = 1 << 18
 WORDS_KEPT = 1 << 18
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
+class SpelledWords:
+    """Ids of the words of the last texts, which mostly come up again. A word is
+    numbered when it is first looked up; the ids of all words lie end to end, as
+    a list for each word would take several times the memory."""
+
+    def __init__(self):
+        self.numbers = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.ids, self.sizes = array("i"), array("i")
+
+    def learn(self, vocabulary: Vocabulary) -> None:
+        """Split the words that were numbered since the last call."""
+        new = list(islice(self.numbers, len(self.sizes), None))
+        split = split_words(new, vocabulary)
+        for word in new:
+            self.ids.extend(split[word])
+            self.sizes.append(len(split[word]))
+
+
 @dataclass
 class Vocabulary:
     """Scores and ids by piece, ids of the 256 byte pieces, and the bytes that
@@ -69,24 +90,25 @@ class Vocabulary:
         return all(score == int(score) for score in self.scores.values())
 
     @cached_property
-    def pairs(self) -> dict[tuple[str, str], bool]:
-        """Answers of ``may_follow`` so far."""
+    def pairs(self) -> dict[str, bool]:
+        """Answers of ``may_follow`` so far, by both pieces with a space between
+        them. A word has none, and one text takes less memory than a pair."""
         return {}
 
     @cached_property
-    def spelled(self) -> dict[str, list[int]]:
-        """Ids of the words of the last texts, which mostly come up again."""
-        return {}
+    def spelled(self) -> SpelledWords:
+        return SpelledWords()
 
     def may_follow(self, before: str, piece: str) -> bool:
         """Whether merging keeps ``piece`` apart from the piece before it. At
         the start of a word, ``before`` is empty."""
-        known = self.pairs.get((before, piece))
+        pair = f"{before} {piece}"
+        known = self.pairs.get(pair)
         if known is None:
             if len(self.pairs) >= PAIRS_KEPT:
                 self.pairs.clear()
             wanted = [before, piece] if before else [piece]
-            known = self.pairs[before, piece] = merge_pairs(before + piece, self.scores) == wanted
+            known = self.pairs[pair] = merge_pairs(before + piece, self.scores) == wanted
         return known
 
     def spell(self, char: str) -> list[int]:
@@ -183,7 +205,7 @@ def _merged_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, lis
             for start in range(end - 1, -1, -1):
                 piece = word[start:end]
                 if piece in scores or start == end - 1:
-                    follows = asked((last[start], piece))
+                    follows = asked(f"{last[start]} {piece}")
                     if follows or follows is None and may_follow(last[start], piece):
                         break
             last.append(piece)
@@ -204,20 +226,20 @@ def _merged_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, lis
 
 def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> list[np.ndarray]:
     """Piece ids of every text; none for a null or empty one."""
-    split = [_WORD.findall(SPACE + t.replace(SPACE, LITERAL_MARK).replace(" ", SPACE)) if t else []
-             for t in texts]
-    number = {w: i for i, w in enumerate(sorted(set().union(*split)))}
     spelled = vocabulary.spelled
-    if len(spelled) > WORDS_KEPT:
-        spelled.clear()
-    spelled |= split_words([w for w in number if w not in spelled], vocabulary)
-    pieces = [spelled[w] for w in number]
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    # Numbered words without a size are left from texts that failed.
+    if len(spelled.numbers) > WORDS_KEPT or len(spelled.numbers) != len(spelled.sizes):
+        spelled = vocabulary.spelled = SpelledWords()
+    number, numbered = spelled.numbers.__getitem__, []
+    for text in texts:
+        words = _WORD.findall(SPACE + text.replace(SPACE, LITERAL_MARK).replace(" ", SPACE)
+                              ) if text else []
+        numbered.append(np.fromiter(map(number, words), np.int32, len(words)))
+    spelled.learn(vocabulary)
+    pool, sizes = np.array(spelled.ids, np.int32), np.array(spelled.sizes, np.int64)
     starts = np.cumsum(sizes) - sizes
-    pool = np.fromiter(chain.from_iterable(pieces), np.int32, int(sizes.sum()))
     out = []
-    for words in split:
-        at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+    for at in numbered:
         size = sizes[at]
         first = np.cumsum(size) - size
         out.append(pool[np.repeat(starts[at] - first, size) + np.arange(size.sum())])

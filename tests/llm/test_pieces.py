@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import pyarrow.parquet as pq
 import pytest
@@ -88,3 +89,13 @@ def test_documents_round_trip(spark, sf_dir):
     wrong = F.sha2(F.coalesce("text", F.lit("")), 256) != F.col("decoded_sha256")
     assert rows.count() == docs.count() and rows.filter(wrong).count() == 0
     assert p.encode(docs.limit(0), MODEL).count() == 0
+
+
+def test_texts_are_not_held_as_words(vocabulary):
+    texts = ["the car is out on the track " * 150] * 400
+    p.encode_texts(texts[:1], vocabulary)
+    tracemalloc.start()
+    p.encode_texts(texts, vocabulary)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * 400 * 150 * 7
