@@ -10,9 +10,11 @@ as one folder per race.
 from __future__ import annotations
 
 import csv
+import fnmatch
 import io
 import re
 import uuid
+from functools import reduce
 from urllib.parse import unquote
 
 import pandas as pd
@@ -99,6 +101,12 @@ def safe_name(text: str) -> str:
     return _UNSAFE.sub(lambda m: f"%{ord(m[0]):02X}", text)
 
 
+def _file_system(path: str) -> tuple[pafs.FileSystem, str]:
+    """Arrow's file system of ``path``, and the path within it."""
+    fs, base = pafs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+    return fs, base.rstrip("/")
+
+
 def write_named_files(rows: DataFrame, path: str) -> int:
     """Write one CSV file, with a header row, for each pair of ``folder`` and
     ``file`` in ``rows``; the other columns are its content. Returns the number
@@ -112,8 +120,8 @@ def write_named_files(rows: DataFrame, path: str) -> int:
     content = [c for c in rows.columns if c not in ("folder", "file")]
 
     def write(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        fs, base = pafs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
-        folder = "/".join([base.rstrip("/"), *[safe_name(p) for p in key[0]]])
+        fs, base = _file_system(path)
+        folder = "/".join([base, *[safe_name(p) for p in key[0]]])
         fs.create_dir(folder, recursive=True)
         part = f"{folder}/.{uuid.uuid4().hex}"
         with fs.open_output_stream(part) as out:
@@ -125,13 +133,41 @@ def write_named_files(rows: DataFrame, path: str) -> int:
     return text.groupBy("folder", "file").applyInPandas(write, "files long").count()
 
 
+def files_below(spark: SparkSession, path: str) -> DataFrame:
+    """Paths, relative to ``path``, of all files at any depth below it. Hidden
+    ones, which start with a dot or an underscore, are left out.
+
+    Tasks list the folders, level by level. A season's archive can hold a
+    million small files, so their names never pass through Spark's driver."""
+    ship_package(spark)
+
+    def entries(batches):
+        fs, base = _file_system(path)
+        for pdf in batches:
+            for folder in pdf["path"]:
+                found = fs.get_file_info(pafs.FileSelector(f"{base}/{folder}".rstrip("/")))
+                yield pd.DataFrame(
+                    [(f"{folder}/{f.base_name}".lstrip("/"), f.type == pafs.FileType.Directory)
+                     for f in found if not re.match(r"\.|_[^=]*$", f.base_name)],
+                    columns=["path", "is_folder"])
+
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    folders, files = spark.createDataFrame([("",)], "path string"), []
+    while not files or not folders.isEmpty():
+        listed = (folders.repartition(tasks).mapInPandas(entries, "path string, is_folder boolean")
+                  .persist())
+        files.append(listed.filter("not is_folder").select("path"))
+        folders = listed.filter("is_folder").select("path")
+    return reduce(DataFrame.unionByName, files).repartition(tasks)
+
+
 _FILE_ROWS = "folder array<string>, file string, driver_key string, value double"
 
 
-def _file_rows(names: list[str]):
-    """Reader of whole CSV texts: driver key and the first present column of
-    ``names``, by each file's own header. A file without rows gives one row
-    without a driver."""
+def _file_rows(root: str, pattern: str, names: list[str]):
+    """Reader of the CSV files that fit ``pattern``: driver key and the first
+    present column of ``names``, by each file's own header. A file without rows
+    gives one row without a driver."""
     def number(text):
         try:
             return float(text)
@@ -139,7 +175,7 @@ def _file_rows(names: list[str]):
             return None
 
     def parse(path: str, text: str):
-        *folder, name = [unquote(unquote(p)) for p in path.split("/")]
+        *folder, name = [unquote(p) for p in path.split("/")]
         head, *rows = list(csv.reader(io.StringIO(text, newline=""))) or [[]]
         key = next((i for i, c in enumerate(head) if "driver" in c.lower()), None)
         value = next((head.index(c) for c in names if c in head), None)
@@ -149,8 +185,13 @@ def _file_rows(names: list[str]):
         return found or [(folder, name, None, None)]
 
     def run(batches):
+        fs, base = _file_system(root)
         for pdf in batches:
-            out = [r for p, t in zip(pdf["path"], pdf["value"]) for r in parse(p, t)]
+            out = []
+            for path in pdf["path"]:
+                if fnmatch.fnmatchcase(path.rpartition("/")[2], pattern):
+                    with fs.open_input_stream(f"{base}/{path}", compression=None) as file:
+                        out += parse(path, file.read().decode(errors="replace"))
             yield pd.DataFrame(out, columns=["folder", "file", "driver_key", "value"])
     return run
 
@@ -159,8 +200,4 @@ def read_named_files(spark: SparkSession, path: str, pattern: str, names: list[s
     """Every CSV file below ``path`` whose name fits ``pattern``: its folders
     and name, and per row the driver and the value of the first column of
     ``names`` that the file has. Files may differ in their columns."""
-    ship_package(spark)
-    texts = (spark.read.option("recursiveFileLookup", True)
-             .option("pathGlobFilter", pattern).text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("path"), "value"))
-    return texts.mapInPandas(_file_rows(names), _FILE_ROWS)
+    return files_below(spark, path).mapInPandas(_file_rows(path, pattern, names), _FILE_ROWS)

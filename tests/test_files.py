@@ -65,3 +65,18 @@ def test_evaluates_files_with_odd_names_and_columns(spark):
     summary = {r.metric: r.average for r in
                spark.read.parquet(path + "-report/season_summary").collect()}
     assert summary["mae"] == 0.5
+
+
+def test_tasks_list_the_files_to_evaluate(spark):
+    path = tempfile.mkdtemp(prefix="listed-")
+    # Made-up files: two to find at different depths, the others hidden or of another kind.
+    for name in ("a_results.csv", "x/y=1/b_results.csv", "x/.b_results.csv", "_x/c_results.csv",
+                 "x/results.txt"):
+        os.makedirs(os.path.dirname(os.path.join(path, name)), exist_ok=True)
+        with open(os.path.join(path, name), "w") as fh:
+            fh.write("Driver,Position\n1,2\n")
+    rows = files.read_named_files(spark, path, "*_results.csv", ["Position"])
+    assert sorted((r.folder, r.file, r.driver_key, r.value) for r in rows.collect()) == [
+        ([], "a_results.csv", "1", 2.0), (["x", "y=1"], "b_results.csv", "1", 2.0)]
+    # Spark's driver knows the files of a scan; here it must not.
+    assert rows.inputFiles() == []
