@@ -23,6 +23,8 @@ CAPTURE_COLUMNS = ["poll_id", "meeting_key", "session_key", "circuit_short_name"
 QUANTILE_ACCURACY = 10000
 # Feed rows that one task compares with each other, in less than 1 GB.
 COUNTED_ROWS = 1_000_000
+# Feed rows that one task gathers by poll.
+GATHERED_ROWS = 250_000
 
 
 def gate(status: DataFrame) -> DataFrame:
@@ -66,6 +68,15 @@ def feed_copies(feed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_copies")))
 
 
+def shares(feed: DataFrame) -> int:
+    """Number of tasks among which to deal feed rows that are gathered by poll.
+
+    Hardly any row merges with others before the shuffle, and a file split can
+    hold many millions of rows, which an aggregate there would sort on disk.
+    Dealt by poll first, each share fits in memory, however large the feed is."""
+    return feed.count() // GATHERED_ROWS + 1
+
+
 def session_window(status: DataFrame, feed: DataFrame) -> DataFrame:
     """Per session: when it was live, suspended polls, captured and repeated rows."""
     g = gate(status)

@@ -6,7 +6,7 @@ one document per line, in text files. This stream turns new files into typed
 rows while a session is ongoing.
 
 Each document is read on its own, without a join, a shuffle or state. So the
-order of arrival changes nothing, and a restarted stream goes on after the last
+order of arrival changes nothing, rows are written as they come, and a restarted stream goes on after the last
 files that it wrote completely. A document that cannot be read is reported in
 the same table and does not stop the stream. One that was landed twice counts
 twice.
@@ -92,7 +92,7 @@ def start_snapshots(spark: SparkSession, snapshots: str, out: str, checkpoint: s
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return (snapshot_rows(reader.text(snapshots), first_poll).writeStream.format("parquet")
-            .outputMode("append").partitionBy("readable").option("path", out)
+            .outputMode("append").option("path", out)
             .option("checkpointLocation", checkpoint))
 
 

@@ -72,3 +72,14 @@ def test_restarts_and_late_files_lose_and_repeat_nothing(spark):
     _run(snapshots.start_snapshots(spark, folder, again, again + "-checkpoint", first_poll=8),
          again + "-checkpoint")
     assert {r.poll_id for r in snapshots.read_snapshots(spark, again).collect()} == {8, 9}
+
+
+def test_rows_are_written_as_they_come(spark):
+    base = tempfile.mkdtemp(prefix="in-order-")
+    os.makedirs(f"{base}/served")
+    with open(f"{base}/served/a.txt", "w") as fh:
+        fh.write("\n".join([served(1, [("4", None, None)]), "{broken", served(2, [("5", None, None)])]))
+    _run(snapshots.start_snapshots(spark, f"{base}/served", f"{base}/out", f"{base}/checkpoint"),
+         f"{base}/checkpoint")
+    # Sorting a large file's rows before they are written would need disk.
+    assert [r.readable for r in spark.read.parquet(f"{base}/out").collect()] == [True, False, True]
