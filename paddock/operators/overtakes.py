@@ -1,8 +1,9 @@
 """What the live feed shows during a race: places changed between polls, and
 how far each forecast is from the running order.
 
-Both start from one place per car and poll, kept by one aggregate that merges
-repeated feed rows map-side. Later windows hold a single car's race.
+Both start from one place per car and poll. The feed is dealt by poll once, and
+repeated rows, a car's place and a poll's field are all found within these
+shares. Later windows hold a single car's race.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import strip_ws
 from paddock.operators.forecasts import MODEL_RACE
-from paddock.operators.live import live_polls
+from paddock.operators.live import live_polls, shares
 from paddock.sources.tables import Tables
 
 CAR_POLL = ["session_key", "poll_id", "driver_number"]
@@ -25,8 +26,9 @@ def race_places(feed: DataFrame, sessions: DataFrame) -> DataFrame:
     pick = F.max(F.struct("received_at", (-F.col("position")).alias("_minus"),
                           F.coalesce("in_pit", F.lit(False)).alias("in_pit"))).alias("_row")
     return (feed.filter(F.col("position").isNotNull()).join(races, "session_key", "left_semi")
-            .withColumn("driver_number", strip_ws("driver_number"))
-            .groupBy(*CAR_POLL).agg(pick)
+            .select("session_key", "poll_id", strip_ws("driver_number").alias("driver_number"),
+                    "received_at", "position", "in_pit")
+            .repartition(shares(feed), "poll_id").groupBy(*CAR_POLL).agg(pick)
             .select(*CAR_POLL, (-F.col("_row._minus")).alias("position"), "_row.in_pit"))
 
 
@@ -54,15 +56,32 @@ def position_changes_from_feed(spark: SparkSession, tables_dir: str) -> DataFram
 
 def forecast_distance(places: DataFrame, polls: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per poll and model version, the mean distance between forecast and live
-    place, and whether both have the same leader. ``polls`` holds live polls."""
-    first = lambda c: F.min(F.struct(c, "driver_number"))["driver_number"]
-    return (places.join(polls.select("poll_id", "polled_at"), "poll_id")
-            .join(snapshot.filter(F.col("score").isNotNull())
-                  .select(*MODEL_RACE, "driver_number", "score"), ["session_key", "driver_number"])
-            .groupBy("session_key", "poll_id", "model_name", "model_version")
-            .agg(F.max("polled_at").alias("polled_at"), F.count(F.lit(1)).alias("cars"),
-                 F.avg(F.abs(F.col("score") - F.col("position"))).alias("mae"),
-                 (first("score") == first("position")).alias("leader_hit")))
+    place, and whether both have the same leader. ``polls`` holds live polls.
+
+    A poll's field and a forecast of a race are one row each, so the join makes
+    just the rows of the result."""
+    fields = (places.filter(F.col("driver_number").isNotNull())
+              .join(polls.select("poll_id", "polled_at"), "poll_id")
+              .groupBy("session_key", "poll_id")
+              .agg(F.max("polled_at").alias("polled_at"),
+                   F.collect_list(F.struct("driver_number", "position")).alias("_field")))
+    scores = (snapshot.filter(F.col("score").isNotNull() & F.col("driver_number").isNotNull())
+              .groupBy(*MODEL_RACE)
+              .agg(F.map_from_entries(F.collect_list(F.struct("driver_number", "score")))
+                   .alias("_scores")))
+    matched = F.filter(F.transform("_field", lambda car: F.struct(
+        F.col("_scores")[car["driver_number"]].alias("score"), car["position"].alias("position"),
+        car["driver_number"].alias("driver"))), lambda car: car["score"].isNotNull())
+    first = lambda c: F.array_min(F.transform("_cars", lambda car: F.struct(
+        car[c].alias("place"), car["driver"].alias("driver"))))["driver"]
+    distance = F.aggregate("_cars", F.lit(0.0), lambda total, car: total + F.abs(
+        car["score"] - car["position"]))
+    return (fields.join(scores, "session_key").withColumn("_cars", matched)
+            .filter(F.size("_cars") > 0)
+            .select("session_key", "poll_id", "model_name", "model_version", "polled_at",
+                    F.size("_cars").cast("long").alias("cars"),
+                    (distance / F.size("_cars")).alias("mae"),
+                    (first("score") == first("position")).alias("leader_hit")))
 
 
 _RACE_PLACES_SQL = r"""

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from paddock.operators.forecasts import forecast_snapshot_of
 from paddock.operators.live import (CAPTURE_COLUMNS, FEED_COLUMNS, captured_rows, gate,
-                                    live_polls)
+                                    live_polls, shares)
 from paddock.operators.overtakes import forecast_distance, race_places
 from paddock.session import is_dir, path_exists, work_dir
 from paddock.functions.columns import status_clean, strip_ws
@@ -303,6 +303,9 @@ _TRACKING_SCHEMA = ("session_key long, poll_id long, model_name string, model_ve
 # Landed rows lie in folders of this many polls, so a batch reads back only the
 # folders of its own polls.
 POLLS_PER_BLOCK = 10_000
+# What the comparison needs of the feed's rows and of the polls.
+_TRACKED = {"feed": ["session_key", "poll_id", "driver_number", "position", "in_pit", "received_at"],
+            "poll": ["poll_id", "polled_at", "circuit_short_name", "session_name", "year", "status"]}
 
 
 def _feed_and_polls(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
@@ -321,23 +324,24 @@ def tracking_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_
     so far. So the order of arrival doesn't matter, and a replayed batch
     rewrites its own folders."""
     block = F.floor(F.col("poll_id") / POLLS_PER_BLOCK).cast("long")
-    batch = batch.persist()
-    landed = {}
-    for name in ("feed", "poll"):
+    tasks = shares(batch)
+    new, earlier = {}, {}
+    for name, columns in _TRACKED.items():
         path = f"{out}/{name}"
-        (batch.filter(F.col(name).isNotNull()).select(f"{name}.*").distinct()
-         .withColumn("block", block).withColumn("batch", F.lit(batch_id))
-         .hint("rebalance", "block")
+        (batch.filter(F.col(name).isNotNull()).select(*[f"{name}.{c}" for c in columns])
+         .withColumn("block", block).repartition(tasks, "block").withColumn("batch", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("block", "batch").parquet(path))
         table = SCHEMAS["live_timing" if name == "feed" else "session_status"]
-        schema = T.StructType([*table.fields, T.StructField("block", T.LongType()),
+        schema = T.StructType([*[table[c] for c in columns], T.StructField("block", T.LongType()),
                                T.StructField("batch", T.LongType())])
-        landed[name] = spark.read.schema(schema).parquet(path).filter(F.col("batch") <= batch_id)
-    touched = (batch.select(F.coalesce("feed.poll_id", "poll.poll_id").alias("poll_id"))
-               .distinct().withColumn("block", block))
-    feed, polls = (landed[k].join(touched, ["block", "poll_id"], "left_semi")
-                   for k in ("feed", "poll"))
+        landed = spark.read.schema(schema).parquet(path)
+        new[name] = landed.filter(F.col("batch") == batch_id)
+        earlier[name] = landed.filter(F.col("batch") < batch_id)
+    touched = (new["feed"].select("block", "poll_id")
+               .union(new["poll"].select("block", "poll_id")).distinct())
+    feed, polls = (new[k].union(earlier[k].join(touched, ["block", "poll_id"], "left_semi")
+                                .select(*new[k].columns)) for k in _TRACKED)
     sessions = read_table(spark, tables_dir, "sessions")
     snapshot = forecast_snapshot_of(read_table(spark, tables_dir, "forecasts"), sessions)
     (forecast_distance(race_places(feed, sessions),
@@ -345,7 +349,6 @@ def tracking_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_
      .select(*TRACKING_COLUMNS).withColumn("batch", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(f"{out}/tracking"))
-    batch.unpersist()
 
 
 def read_tracking(spark: SparkSession, out: str) -> DataFrame:

@@ -1,9 +1,12 @@
+import datetime
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators import live
+from paddock.operators.overtakes import forecast_distance, race_places
+from paddock.sources.tables import Tables
 from tests.conftest import assert_frames_match
 
 CASES = [
@@ -92,3 +95,31 @@ def test_copies_are_counted_in_small_shares(spark, sf_dir, monkeypatch, job):
     rows = spark.read.parquet(f"{sf_dir}/live_timing.parquet").count()
     assert int(dealt[1]) == rows // 10_000 + 1
     assert "Aggregate" not in dealt[0]
+
+
+def test_places_are_found_in_small_shares(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(live, "GATHERED_ROWS", 10_000, raising=False)
+    tables = Tables(spark, sf_dir)
+    places = race_places(tables.live_timing, tables.sessions)
+    plan = places._jdf.queryExecution().executedPlan().toString()
+    dealt = re.search(r"hashpartitioning\(poll_id#\d+L?, (\d+)\), REPARTITION_BY_NUM.*", plan, re.DOTALL)
+    assert int(dealt[1]) == tables.live_timing.count() // 10_000 + 1
+    assert "Aggregate" not in dealt[0]
+
+
+def test_a_poll_meets_each_forecast_once(spark):
+    # Polls, places and forecasts made up for the test; car 9 has no forecast.
+    now = datetime.datetime(2024, 5, 5, 13)
+    places = spark.createDataFrame([(1, 7, "4", 1, False), (1, 7, "5", 2, False), (1, 7, "9", 3, True)],
+                                   "session_key long, poll_id long, driver_number string, position int, "
+                                   "in_pit boolean")
+    polls = spark.createDataFrame([(7, now)], "poll_id long, polled_at timestamp")
+    scores = spark.createDataFrame(
+        [("a", 1, 1, "4", 1.5), ("a", 1, 1, "5", 1.0), ("b", 1, 1, "4", 1.0), ("c", 1, 1, "8", 1.0)],
+        "model_name string, model_version int, session_key long, driver_number string, score double")
+    rows = forecast_distance(places, polls, scores)
+    assert sorted((r.model_name, r.cars, r.mae, r.leader_hit) for r in rows.collect()) == [
+        ("a", 2, 0.75, False), ("b", 1, 0.0, True)]
+    # Nothing is gathered after the join, which has a row for each forecast and poll.
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Join")]
