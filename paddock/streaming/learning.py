@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import strip_ws
 from paddock.operators.history import race_calendar
+from paddock.plans.hybrid import qualifiers
 from paddock.plans.replay import LATEST_WEIGHT, Forecaster
 from paddock.plans.update_features import FORM_RACES, UPDATE_FEATURES, venue_features
 from paddock.session import path_exists, ship_package
@@ -168,9 +169,16 @@ def read_versions(spark: SparkSession, path: str, before: int | None = None) ->
     return found if before is None else found.filter(F.col("batch") < before)
 
 
+def side_by_side(rows: DataFrame, t: Tables) -> DataFrame:
+    """``rows`` dealt by series to so many tasks that hardly any has two. A series
+    has few rows but takes long to learn, so tasks of a usual size would have many
+    series and leave most of the cluster idle."""
+    return rows.repartition(4 * t.meetings.select("series").distinct().count() + 1, "series")
+
+
 def forecast_races(spark: SparkSession, t: Tables, rows: DataFrame, path: str) -> None:
     """Forecast all races of the series in ``rows`` and write them race by race."""
-    scored = (rows.groupBy("series").cogroup(read_versions(spark, path).groupBy("series"))
+    scored = (side_by_side(rows, t).groupBy("series").cogroup(read_versions(spark, path).groupBy("series"))
               .applyInPandas(_forecast, FORECASTS).drop("series"))
     write_forecast(scored, race_calendar(t.sessions, t.meetings), f"{path}/forecasts")
 
@@ -186,7 +194,7 @@ def learn_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables_dir
     touched = (batch.select("session_key").distinct().join(t.sessions, "session_key")
                .join(t.meetings, "meeting_key").select("series").distinct())
     rows = series_rows(t, landed).join(touched, "series", "left_semi").persist()
-    (rows.groupBy("series").cogroup(read_versions(spark, path, batch_id).groupBy("series"))
+    (side_by_side(rows, t).groupBy("series").cogroup(read_versions(spark, path, batch_id).groupBy("series"))
      .applyInPandas(_learn, VERSIONS)
      .write.mode("overwrite").parquet(f"{path}/versions/batch={batch_id}"))
     forecast_races(spark, t, rows, path)
@@ -206,15 +214,22 @@ def updated_forecasts(spark: SparkSession, tables_dir: str, path: str) -> DataFr
     forecast of every race. A series without results has rows without scores."""
     start_learning(spark, tables_dir, path).trigger(availableNow=True).start().awaitTermination()
     t = Tables(spark, tables_dir)
-    rows = series_rows(t, spark.createDataFrame([], SCHEMAS["results"]))
     stored = f"{path}/forecasts"
     if path_exists(spark, stored):
         done = spark.read.parquet(stored).select("session_key", "driver_number")
-        new = rows.join(done, ["session_key", "driver_number"], "left_anti").select("series").distinct()
-        landed = spark.read.schema(SCHEMAS["results"]).parquet(f"{path}/results")
-        rows = series_rows(t, landed).join(new, "series", "left_semi")
-    if not rows.isEmpty():
-        forecast_races(spark, t, rows, path)
+        new = (qualifiers(t.laps, t.sessions).select("session_key", "driver_number")
+               .join(done, ["session_key", "driver_number"], "left_anti")
+               .join(race_calendar(t.sessions, t.meetings), "session_key")
+               .select("series").distinct().persist())
+        # The features of a whole archive take long, so they are only made for new cars.
+        if not new.isEmpty():
+            landed = spark.read.schema(SCHEMAS["results"]).parquet(f"{path}/results")
+            forecast_races(spark, t, series_rows(t, landed).join(new, "series", "left_semi"), path)
+        new.unpersist()
+    else:
+        rows = series_rows(t, spark.createDataFrame([], SCHEMAS["results"]))
+        if not rows.isEmpty():
+            forecast_races(spark, t, rows, path)
     return spark.read.parquet(stored).select(
         "session_key", "driver_number", "races_learned", "last_learned", "predicted_score")
 

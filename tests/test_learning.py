@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +99,12 @@ def test_later_results_have_no_influence(spark, results, whole):
     assert any(k[0] in early and v[0] for k, v in want.items())
     assert all(got[k] == v for k, v in want.items() if k[0] in early)
     assert any(got[k] != v for k, v in want.items())
+
+
+def test_series_are_learned_side_by_side(spark):
+    # Cars of ten series, made up for the test.
+    rows = spark.createDataFrame([(f"series {i % 10}",) for i in range(200)], "series string")
+    meetings = rows.distinct()
+    dealt = learning.side_by_side(rows, SimpleNamespace(meetings=meetings))
+    series = dealt.select("series", F.spark_partition_id().alias("task")).distinct().groupBy("task").count()
+    assert dealt.count() == 200 and series.count() >= 7
