@@ -190,3 +190,13 @@ def test_classifier_beats_the_most_frequent_position(spark):
     split = classify.stratified_holdout(spark, folder).filter("split = 'test'")
     common = split.groupBy("final_position").count().agg(F.max("count")).first()[0]
     assert report.accuracy > common / report.test_rows
+
+
+def test_blocks_of_rows_give_the_gradient_of_all():
+    rng = np.random.default_rng(5)
+    rows = 2 * network.ROWS_AT_ONCE + 7
+    x, y, ids = rng.normal(size=(rows, 9)), rng.normal(size=rows), np.arange(rows)
+    weights = network.init_params(9)
+    error, grad = network.loss_grad_in_blocks(weights, x, y, ids, 2, 0.2)
+    whole_error, whole_grad = network.loss_grad(weights, x, y, ids, 2, 0.2)
+    assert np.isclose(error, whole_error) and np.allclose(grad, whole_grad)
