@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.models import network, store
 from paddock.models.boosting import Booster
+from paddock.models.exchange import rows_in_memory
 from paddock.models.trees import fit_together, impute, tree_scores
 from paddock.plans import circuit, classify, core, updates
 from paddock.sources.tables import Tables
@@ -200,3 +201,29 @@ def test_blocks_of_rows_give_the_gradient_of_all():
     error, grad = network.loss_grad_in_blocks(weights, x, y, ids, 2, 0.2)
     whole_error, whole_grad = network.loss_grad(weights, x, y, ids, 2, 0.2)
     assert np.isclose(error, whole_error) and np.allclose(grad, whole_grad)
+
+
+def test_all_cores_share_a_large_network_fit(spark, monkeypatch):
+    shared = []
+
+    def seen(*args):
+        shared.append(args)
+        return rows_in_memory(*args)
+
+    monkeypatch.setattr(network, "rows_in_memory", seen)
+    rows = spark.range(60_000).select("id", (F.col("id") % 7).alias("a"), (F.col("id") % 5).alias("b"),
+                                      (F.col("id") % 7 + F.col("id") % 5).alias("y")).persist()
+    weights, losses = network.fit_distributed(rows, ["a", "b"], "y", "id", epochs=5)
+    assert len(shared) == 1
+    alone, alone_losses = network.fit_distributed(rows, ["a", "b"], "y", "id", epochs=5,
+                                                  task_rows=60_000)
+    assert len(shared) == 1
+    assert np.allclose(weights, alone) and np.allclose(losses, alone_losses)
+    rows.unpersist()
+
+
+def test_sums_over_rows_in_memory(spark):
+    rows = spark.range(25_000).withColumn("v", F.col("id") * 0.5)
+    with rows_in_memory(rows, ["v"], "id") as total:
+        sums = total(lambda ids, values: np.array([1, len(ids), ids.sum(), values[0].sum()]))
+    assert sums[0] > 1 and sums[1:].tolist() == [25_000, 312_487_500, 156_243_750]
